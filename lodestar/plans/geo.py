@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.operators import dedup, geo_reports, nearest, stats
+from lodestar.operators import arrival, clusters, dedup, geo_reports, nearest, stats
 from lodestar.sources.pois import parse_pois, read_raw_pois
 from lodestar.sources.requests import parse_requests, quarantine_requests, read_raw_requests
 from lodestar.sources.tables import table_path
@@ -246,3 +246,13 @@ def request_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def conflicting_request_ids(spark: SparkSession, root: str) -> DataFrame:
     return geo_reports.conflicting_request_ids(raw_requests(spark, root))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    ordered = arrival.read_in_table_order(spark, table_path(root, REQUESTS))
+    return arrival.late_arrival_report(ordered)
+
+
+def request_clusters(spark: SparkSession, root: str, k: int = 24) -> DataFrame:
+    located = dedup.dedup_geo_time(parsed_requests(spark, root))
+    return clusters.request_clusters(located, poi_index(spark, root), k=k)

@@ -259,3 +259,19 @@ WITH v AS (
   GROUP BY request_id, request_ts, country, province, city, latitude, longitude)
 SELECT request_id, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS variant_count
 FROM v GROUP BY request_id HAVING count(*) >= 2"""
+
+
+def _place(column: str) -> str:
+    return f"lower(nfc_normalize(regexp_replace({column}, '^\\s+|\\s+$', '', 'g')))"
+
+
+REQUESTS_BY_PLACE_SQL = _with(PARSED, GEO_TIME) + f"""
+SELECT {_place('country')} AS country, {_place('province')} AS province, {_place('city')} AS city,
+       count(*) AS request_count,
+       count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS with_location
+FROM located GROUP BY 1, 2, 3"""
+
+POI_SHARE_BY_CITY_SQL = _with(*_LABEL_CHAIN) + f""",
+c AS (SELECT poi_id, {_place('city')} AS city, count(*) AS request_count
+      FROM labelled WHERE poi_id IS NOT NULL GROUP BY 1, 2)
+SELECT poi_id, city, request_count, request_count / sum(request_count) OVER (PARTITION BY poi_id) AS share FROM c"""

@@ -29,3 +29,8 @@ def mark_done(spark: SparkSession, path: str) -> None:
     """Create an empty marker file at ``path``."""
     fs, hadoop_path = _fs_and_path(spark, path)
     fs.create(hadoop_path, True).close()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _fs_and_path(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
