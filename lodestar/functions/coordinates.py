@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A coordinate is an optional sign, digits, an optional fraction and an
@@ -19,15 +21,38 @@ def strip_space(col: Column) -> Column:
     return F.regexp_replace(col, EDGE_SPACE_PATTERN, "")
 
 
+# The same shape with the number captured and white space around it allowed,
+# so one regular-expression pass both validates and strips.
+DECIMAL_CAPTURE = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*$"
+
+
+def _finite(value: Column) -> Column:
+    return F.when(F.abs(value) <= F.lit(_MAX_DOUBLE), value)
+
+
+def decimal_text_value(col: Column) -> Column:
+    """Text to double, without the finiteness check (see ``parse_decimal``)."""
+    return F.regexp_extract(col, DECIMAL_CAPTURE, 1).try_cast("double")
+
+
 def parse_decimal(col: Column | str) -> Column:
     """Text to double; NULL for missing, malformed or non-finite values.
 
     ``' 45.500'`` and ``'45.5'`` give the same value; ``'NaN'``, ``'n/a'``,
-    ``'45,1203'`` and ``'1e400'`` (overflow to infinity) give NULL.
+    ``'45,1203'`` and ``'1e400'`` (overflow to infinity) give NULL. For whole
+    columns prefer ``parse_decimal_columns``, which parses each value once.
     """
-    text = strip_space(F.col(col) if isinstance(col, str) else col)
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) <= F.lit(_MAX_DOUBLE), value)
+    return _finite(decimal_text_value(F.col(col) if isinstance(col, str) else col))
+
+
+def parse_decimal_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace text columns by their parsed doubles, one regex pass per value.
+
+    The finiteness check reads the parsed value twice, so it sits in its own
+    projection, which the optimizer keeps separate rather than parsing twice.
+    """
+    parsed = df.withColumns({n: decimal_text_value(F.col(n)) for n in names})
+    return parsed.withColumns({n: _finite(F.col(n)) for n in names})
 
 
 def planar_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

@@ -61,8 +61,8 @@ def poi_neighbor_distance(pois: DataFrame) -> DataFrame:
     near = nearest.nearest_k(usable, index, 2)
     return near.where(F.size("nearest") >= 2).select(
         "poi_id",
-        F.col("nearest")[1]["poi_id"].alias("neighbor_id"),
-        F.col("nearest")[1]["distance"].alias("distance"),
+        F.get(F.col("nearest"), 1)["poi_id"].alias("neighbor_id"),
+        F.get(F.col("nearest"), 1)["distance"].alias("distance"),
     )
 
 

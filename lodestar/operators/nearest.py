@@ -92,33 +92,56 @@ def _scored(candidates: Column, lat: Column, lon: Column) -> Column:
     )
 
 
-def _ranked(candidates: Column, lat: Column, lon: Column) -> Column:
-    """Candidates sorted by (distance, poi_id)."""
-    return F.array_sort(_scored(candidates, lat, lon))
+_HIT = "struct<distance:double,poi_id:string>"
 
 
-def _attach_candidates(df: DataFrame, index: PoiIndex, lat: str, lon: str) -> tuple[DataFrame, list[str]]:
-    names = []
-    out = df
-    for n, (size, cells) in enumerate(zip(index.levels, index.cells)):
-        i_col, j_col, c_col = f"_ci{n}", f"_cj{n}", f"_cand{n}"
-        out = out.withColumns(
-            {i_col: grid_cell(F.col(lat), size), j_col: grid_cell(F.col(lon), size)}
+def _summary(scored: Column, k: int | None) -> Column:
+    """What a level keeps of its candidates, in one pass where possible.
+
+    ties (``k`` None): a fold keeping the smallest distance and every candidate at it;
+    ``k`` = 1: the smallest (distance, poi_id) struct; larger ``k``: the sorted first k.
+    """
+    if k is None:
+        start = F.struct(
+            F.lit(None).cast("double").alias("best"), F.array().cast(f"array<{_HIT}>").alias("ties")
         )
-        table = cells.withColumnsRenamed({"cell_i": i_col, "cell_j": j_col, "candidates": c_col})
-        out = out.join(F.broadcast(table), on=[i_col, j_col], how="left").drop(i_col, j_col)
-        names.append(c_col)
-    # The full list is one row; every row of df pairs with it (a broadcast of a
-    # single row, not a product of two tables).
-    out = out.crossJoin(F.broadcast(index.everything))
-    return out, names
+
+        def step(acc, s):
+            closer = acc["best"].isNull() | (s["distance"] < acc["best"])
+            return F.when(closer, F.struct(s["distance"].alias("best"), F.array(s).alias("ties"))).otherwise(
+                F.when(
+                    s["distance"] == acc["best"],
+                    F.struct(acc["best"].alias("best"), F.concat(acc["ties"], F.array(s)).alias("ties")),
+                ).otherwise(acc)
+            )
+
+        return F.aggregate(scored, start, step)
+    if k == 1:
+        return F.array_min(scored)
+    return F.slice(F.array_sort(scored), 1, k)
+
+
+def _kth_distance(summary: Column, k: int | None) -> Column:
+    if k is None:
+        return summary["best"]
+    if k == 1:
+        return summary["distance"]
+    return F.get(summary, k - 1)["distance"]
+
+
+def _hits(summary: Column, k: int | None) -> Column:
+    if k is None:
+        return F.array_sort(summary["ties"])
+    if k == 1:
+        return F.when(summary.isNotNull(), F.array(summary)).otherwise(F.array().cast(f"array<{_HIT}>"))
+    return summary
 
 
 def nearest_ties(df: DataFrame, index: PoiIndex, *, lat: str = "latitude", lon: str = "longitude",
                  out: str = "nearest") -> DataFrame:
     """Add ``out``: array of (distance, poi_id) of every POI at the minimum distance.
 
-    NULL when a coordinate is NULL or there are no POIs.
+    NULL when a coordinate is NULL; empty when there are no POIs.
     """
     return _nearest_k(df, index, lat=lat, lon=lon, out=out, k=None)
 
@@ -130,30 +153,41 @@ def nearest_k(df: DataFrame, index: PoiIndex, k: int, *, lat: str = "latitude",
 
 
 def _nearest_k(df: DataFrame, index: PoiIndex, *, lat: str, lon: str, out: str, k: int | None) -> DataFrame:
+    """Resolve rows level by level; a row joins a level's table only if no finer level settled it.
+
+    The lookup key of a level is NULL for rows already settled, so they match
+    nothing there and carry no further candidates; only the rare rows left
+    after every grid level are paired with the full list.
+    """
     columns = df.columns
-    joined, names = _attach_candidates(df, index, lat, lon)
     la, lo = F.col(lat), F.col(lon)
-
-    def pick(candidates: Column) -> Column:
-        ranked = _ranked(candidates, la, lo)
-        if k is None:
-            return F.filter(ranked, lambda s: s["distance"] == ranked[0]["distance"])
-        return F.slice(ranked, 1, k)
-
-    def settled(candidates: Column, size: float) -> Column:
-        # The k-th best candidate (or the best, for ties) is nearer than the
-        # cell side, so no POI outside the block can beat or tie it.
-        needed = 1 if k is None else k
-        ranked_d = F.array_sort(F.transform(candidates, lambda p: planar_distance(la, lo, p["latitude"], p["longitude"])))
-        return (F.size(candidates) >= needed) & (
-            F.element_at(ranked_d, needed) < F.lit(size * (1 - _SAFETY))
+    pending = la.isNotNull() & lo.isNotNull()
+    current = df
+    summaries, settled_cols = [], []
+    for n, (size, cells) in enumerate(zip(index.levels, index.cells)):
+        i_col, j_col, c_col, s_col, ok_col = f"_ci{n}", f"_cj{n}", f"_cand{n}", f"_sum{n}", f"_ok{n}"
+        current = current.withColumns(
+            {i_col: F.when(pending, grid_cell(la, size)), j_col: F.when(pending, grid_cell(lo, size))}
         )
-
-    choice = F.when(la.isNull() | lo.isNull() | (F.size("all_pois") == 0), F.lit(None))
-    for name, size in zip(names, index.levels):
-        choice = choice.when(F.col(name).isNotNull() & settled(F.col(name), size), pick(F.col(name)))
-    choice = choice.otherwise(pick(F.col("all_pois")))
-    return joined.select(*[F.col(c) for c in columns], choice.alias(out))
+        table = cells.withColumnsRenamed({"cell_i": i_col, "cell_j": j_col, "candidates": c_col})
+        current = current.join(F.broadcast(table), on=[i_col, j_col], how="left").drop(i_col, j_col)
+        current = current.withColumn(s_col, _summary(_scored(F.col(c_col), la, lo), k)).drop(c_col)
+        # The k-th best candidate (or the best, for ties) is nearer than the
+        # cell side, so no POI outside the 3x3 block can beat or tie it.
+        settled = _kth_distance(F.col(s_col), k) < F.lit(size * (1 - _SAFETY))
+        current = current.withColumn(ok_col, F.coalesce(settled, F.lit(False)))
+        pending = pending & ~F.col(ok_col)
+        summaries.append(s_col)
+        settled_cols.append(ok_col)
+    everything = index.everything.withColumn("_all_key", F.lit(0))
+    current = current.withColumn("_all_key", F.when(pending, F.lit(0)))
+    current = current.join(F.broadcast(everything), on="_all_key", how="left")
+    fallback = _hits(_summary(_scored(F.col("all_pois"), la, lo), k), k)
+    best = F.when(la.isNull() | lo.isNull(), F.lit(None))
+    for s_col, ok_col in zip(summaries, settled_cols):
+        best = best.when(F.col(ok_col), _hits(F.col(s_col), k))
+    best = best.otherwise(fallback)
+    return current.select(*[F.col(c) for c in columns], best.alias(out))
 
 
 def label_nearest(requests: DataFrame, index: PoiIndex, *, ties: str = "all") -> DataFrame:

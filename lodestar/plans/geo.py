@@ -110,9 +110,8 @@ def label_requests_first(spark: SparkSession, root: str) -> DataFrame:
 def min_distance_per_location(spark: SparkSession, root: str) -> DataFrame:
     index = poi_index(spark, root)
     near = nearest.nearest_ties(distinct_locations(spark, root), index)
-    return near.where(F.col("nearest").isNotNull()).select(
-        "latitude", "longitude", F.col("nearest")[0]["distance"].alias("distance")
-    )
+    best = near.select("latitude", "longitude", F.get(F.col("nearest"), 0)["distance"].alias("distance"))
+    return best.where(F.col("distance").isNotNull())
 
 
 def nearest_poi(spark: SparkSession, root: str) -> DataFrame:

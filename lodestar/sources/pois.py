@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodestar.functions.coordinates import parse_decimal, strip_space
+from lodestar.functions.coordinates import parse_decimal_columns, strip_space
 from lodestar.sources.tables import read_table
 
 RAW_POI_SCHEMA = T.StructType(
@@ -26,8 +26,5 @@ def read_raw_pois(spark: SparkSession, path: str) -> DataFrame:
 def parse_pois(raw: DataFrame) -> DataFrame:
     """Trimmed ids and numeric coordinates, one row per input row."""
     renamed = raw.toDF(*[c.strip() for c in raw.columns])
-    return renamed.select(
-        strip_space(F.col("poi_id")).alias("poi_id"),
-        parse_decimal(F.col("latitude")).alias("latitude"),
-        parse_decimal(F.col("longitude")).alias("longitude"),
-    )
+    trimmed = renamed.select(strip_space(F.col("poi_id")).alias("poi_id"), "latitude", "longitude")
+    return parse_decimal_columns(trimmed, ("latitude", "longitude"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodestar.functions.coordinates import parse_decimal
+from lodestar.functions.coordinates import parse_decimal_columns
 from lodestar.sources.tables import read_table
 
 RAW_REQUEST_SCHEMA = T.StructType(
@@ -32,13 +32,7 @@ def read_raw_requests(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_requests(raw: DataFrame) -> DataFrame:
     """One typed row per raw row: coordinates parsed once, the rest unchanged."""
-    return raw.select(
-        "request_id",
-        "request_ts",
-        *PLACE_COLUMNS,
-        parse_decimal(F.col("latitude")).alias("latitude"),
-        parse_decimal(F.col("longitude")).alias("longitude"),
-    )
+    return parse_decimal_columns(raw.select(*REQUEST_COLUMNS), ("latitude", "longitude"))
 
 
 def quarantine_requests(raw: DataFrame) -> DataFrame:
@@ -46,17 +40,20 @@ def quarantine_requests(raw: DataFrame) -> DataFrame:
 
     ``missing`` when a stored coordinate is NULL, else ``unparsable``.
     """
-    lat = parse_decimal(F.col("latitude"))
-    lon = parse_decimal(F.col("longitude"))
-    reason = F.when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit("missing")).otherwise(
-        F.lit("unparsable")
-    )
-    return raw.where(lat.isNull() | lon.isNull()).select(
+    both = raw.select(
         "request_id",
         "request_ts",
         F.col("latitude").alias("raw_latitude"),
         F.col("longitude").alias("raw_longitude"),
-        reason.alias("reason"),
+        F.col("latitude"),
+        F.col("longitude"),
+    )
+    parsed = parse_decimal_columns(both, ("latitude", "longitude"))
+    reason = F.when(F.col("raw_latitude").isNull() | F.col("raw_longitude").isNull(), F.lit("missing")).otherwise(
+        F.lit("unparsable")
+    )
+    return parsed.where(F.col("latitude").isNull() | F.col("longitude").isNull()).select(
+        "request_id", "request_ts", "raw_latitude", "raw_longitude", reason.alias("reason")
     )
 
 
