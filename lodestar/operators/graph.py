@@ -58,6 +58,9 @@ def bfs_layers(
     layers of an earlier, stopped run (hop 0 first); expansion continues after
     the last of them.
     """
+    edges = save(edges.select("src", "dst"), "bfs_edges")
+    if targets is not None:
+        targets = save(targets.select("group", "node"), "targets")
     layers = list(resume) if resume else [save(sources.select("group", "node", F.lit(0).alias("hop")), "layer_0")]
     visited = layers[0]
     for layer in layers[1:]:
@@ -97,6 +100,7 @@ def shortest_paths(
     the goal along edges that lower the hop by one, so only real answers are
     ever built and cycles cannot lengthen a path.
     """
+    questions = save(questions.select("question_id", "start_id", "goal_id"), "questions")
     sources = questions.select(F.col("question_id").alias("group"), F.col("start_id").alias("node"))
     targets = questions.select(F.col("question_id").alias("group"), F.col("goal_id").alias("node"))
     layers = bfs_layers(edges, sources, max_hops=max_hops, targets=targets, save=save, resume=resume)
@@ -131,6 +135,7 @@ def reachable(edges: DataFrame, questions: DataFrame, *, save: Save = checkpoint
 
 def ancestors(edges: DataFrame, *, save: Save = checkpoint_save) -> DataFrame:
     """Transitive closure: ``task_id, ancestor_id, hops`` (fewest edges, >= 1)."""
+    edges = save(edges.select("src", "dst"), "closure_edges")
     known = save(
         edges.select(F.col("dst").alias("task_id"), F.col("src").alias("ancestor_id")).distinct().withColumn(
             "hops", F.lit(1)
@@ -173,6 +178,7 @@ def dependency_levels(
     cycle never run out of prerequisites and keep a NULL level.
     """
     keys = [*by]
+    edges = save(edges.select(*keys, "src", "dst"), "level_edges")
     indegree = edges.groupBy(*keys, "dst").agg(F.count(F.lit(1)).alias("remaining")).withColumnRenamed(
         "dst", "task_id"
     )
@@ -215,6 +221,7 @@ def weak_components(tasks: DataFrame, edges: DataFrame, *, save: Save = checkpoi
     """
     undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     undirected = save(undirected.where(F.col("src") != F.col("dst")).distinct(), "undirected")
+    tasks = save(tasks.select("task_id"), "component_tasks")
     labels = save(tasks.select("task_id", F.col("task_id").alias("label")), "labels_0")
     rounds = 0
     while True:
