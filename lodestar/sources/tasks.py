@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,3 +75,42 @@ def scan_questions(questions: DataFrame) -> DataFrame:
         _labelled_id(text, START_LABEL_PATTERN).alias("start_id"),
         _labelled_id(text, GOAL_LABEL_PATTERN).alias("goal_id"),
     )
+
+
+# ---- plain-text files --------------------------------------------------------------
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no, line`` over text files: files by path, lines in file order, from 0.
+
+    Each file is read whole and split into lines; each file's first number is the
+    line count of the files before it, from a table with one row per file.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("value").alias("_text")
+    )
+    lines = files.select("_file", F.posexplode(F.split(F.col("_text"), "\n")).alias("_pos", "line"))
+    per_file = files.select("_file", F.size(F.split(F.col("_text"), "\n")).alias("_n"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per input file: a small, listing-bounded side.
+    numbered = lines.join(F.broadcast(offsets), on="_file")
+    return numbered.select((F.col("_offset") + F.col("_pos")).cast("long").alias("line_no"), "line")
+
+
+def read_task_list_text(spark: SparkSession, path: str) -> DataFrame:
+    """Comma-separated task-list files as ``list_id, task_ids``: one list per line, numbered."""
+    lines = _numbered_lines(spark, path)
+    return lines.select(F.col("line_no").alias("list_id"), F.col("line").alias("task_ids"))
+
+
+def read_relations_text(spark: SparkSession, path: str) -> DataFrame:
+    """``src->dst`` relation files, one ``relation`` row per line, text unchanged (a CR stays)."""
+    return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("relation"))
+
+
+def read_questions_text(spark: SparkSession, path: str) -> DataFrame:
+    """Question files, one question per file; ``question_id`` is a 64-bit hash of the file path."""
+    files = spark.read.text(path, wholetext=True)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("question_id"), F.col("value").alias("question_text")
+    )
