@@ -12,6 +12,9 @@ is nearer than ``c`` it is the true nearest and every exact tie is among the
 candidates. Requests without such a candidate try a coarser grid, and the few
 left after that compare against the whole list, which is the exact answer by
 definition. The coarse levels are only evaluated for rows that need them.
+When the list is too long for one broadcast array, grid tables take shuffled
+joins and the rows left open are settled by an exhaustive pass per distinct
+location (see ``_resolve_far_rows``).
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.coordinates import grid_cell, planar_distance
-from lodestar.session import MAX_BROADCAST_ROWS
+from lodestar.session import MAX_BROADCAST_ROWS, shared_dir
 
 # Cell sides in degrees, finest first; a row resolved at a level never reaches
 # the next one.
@@ -36,12 +39,20 @@ MAX_FALLBACK_POIS = 200_000
 
 @dataclass(frozen=True)
 class PoiIndex:
-    """Grid candidate tables and the full list of POIs, ready to broadcast."""
+    """Grid candidate tables and the full list of POIs.
+
+    ``small``: the full list fits in one broadcast array (the usual case, a
+    reference list of thousands); otherwise rows the grid cannot settle are
+    resolved by an exhaustive pass over the POI table instead.
+    """
 
     levels: tuple[float, ...]
     cells: tuple[DataFrame, ...]
     everything: DataFrame
     poi_count: int
+    pois: DataFrame
+    small: bool
+    broadcast_cells: bool
 
 
 def cell_copies(pois: DataFrame, size: float) -> DataFrame:
@@ -57,28 +68,32 @@ def cell_copies(pois: DataFrame, size: float) -> DataFrame:
     return rows.select("cell_i", (F.col("cj") + F.col("dj")).alias("cell_j"), "poi")
 
 
-def build_index(pois: DataFrame, levels: tuple[float, ...] = DEFAULT_LEVELS) -> PoiIndex:
+def build_index(pois: DataFrame, levels: tuple[float, ...] = DEFAULT_LEVELS,
+                max_fallback_pois: int = MAX_FALLBACK_POIS) -> PoiIndex:
     """Index POIs (``poi_id, latitude, longitude``; NULL coordinates ignored).
 
     Counts the POIs once: the count proves the broadcast sizes (each level has
-    at most nine copies of each POI) and decides whether the exhaustive
-    fallback fits in one array.
+    at most nine copies of each POI) and decides whether the full list can be
+    one broadcast array.
     """
     usable = pois.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "poi_id", "latitude", "longitude"
     )
     poi_count = usable.count()
-    if poi_count * 9 > MAX_BROADCAST_ROWS or poi_count > MAX_FALLBACK_POIS:
-        raise ValueError(
-            f"{poi_count} POIs exceed the broadcast index limits; raise "
-            "lodestar.session.MAX_BROADCAST_ROWS or MAX_FALLBACK_POIS on executors with room for it"
-        )
     cells = tuple(
         cell_copies(usable, size).groupBy("cell_i", "cell_j").agg(F.collect_list("poi").alias("candidates"))
         for size in levels
     )
     everything = usable.agg(F.collect_list(F.struct("poi_id", "latitude", "longitude")).alias("all_pois"))
-    return PoiIndex(tuple(levels), cells, everything, poi_count)
+    return PoiIndex(
+        tuple(levels),
+        cells,
+        everything,
+        poi_count,
+        usable,
+        small=poi_count <= max_fallback_pois,
+        broadcast_cells=poi_count * 9 <= MAX_BROADCAST_ROWS,
+    )
 
 
 def _scored(candidates: Column, lat: Column, lon: Column) -> Column:
@@ -170,7 +185,9 @@ def _nearest_k(df: DataFrame, index: PoiIndex, *, lat: str, lon: str, out: str,
             {i_col: F.when(pending, grid_cell(la, size)), j_col: F.when(pending, grid_cell(lo, size))}
         )
         table = cells.withColumnsRenamed({"cell_i": i_col, "cell_j": j_col, "candidates": c_col})
-        current = current.join(F.broadcast(table), on=[i_col, j_col], how="left").drop(i_col, j_col)
+        if index.broadcast_cells:
+            table = F.broadcast(table)
+        current = current.join(table, on=[i_col, j_col], how="left").drop(i_col, j_col)
         current = current.withColumn(s_col, _summary(_scored(F.col(c_col), la, lo), k)).drop(c_col)
         # The k-th best candidate (or the best, for ties) is nearer than the
         # cell side, so no POI outside the 3x3 block can beat or tie it.
@@ -179,6 +196,8 @@ def _nearest_k(df: DataFrame, index: PoiIndex, *, lat: str, lon: str, out: str,
         pending = pending & ~F.col(ok_col)
         summaries.append(s_col)
         settled_cols.append(ok_col)
+    if not index.small:
+        return _resolve_far_rows(current, summaries, settled_cols, pending, index, columns, lat, lon, out, k)
     everything = index.everything.withColumn("_all_key", F.lit(0))
     current = current.withColumn("_all_key", F.when(pending, F.lit(0)))
     current = current.join(F.broadcast(everything), on="_all_key", how="left")
@@ -190,6 +209,52 @@ def _nearest_k(df: DataFrame, index: PoiIndex, *, lat: str, lon: str, out: str,
     return current.select(*[F.col(c) for c in columns], best.alias(out))
 
 
+def _resolve_far_rows(current, summaries, settled_cols, pending, index, columns, lat, lon, out, k):
+    """Large POI lists: settle the rows the grid could not by an exhaustive pass.
+
+    The grid result is materialised (reliable checkpoint); the distinct
+    locations still open are counted, broadcast, and paired with every POI as
+    the POI table streams past; per location the best distances come from
+    grouped minima, never from collecting all POIs into one group.
+    """
+    la, lo = F.col(lat), F.col(lon)
+    grid_best = F.when(la.isNull() | lo.isNull(), F.lit(None))
+    for s_col, ok_col in zip(summaries, settled_cols):
+        grid_best = grid_best.when(F.col(ok_col), _hits(F.col(s_col), k))
+    shared_dir(current.sparkSession)
+    graded = current.select(*[F.col(c) for c in columns], grid_best.alias(out), pending.alias("_open")).checkpoint()
+    far = graded.where("_open").select(F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).distinct()
+    far_count = far.count()
+    if far_count > MAX_BROADCAST_ROWS:
+        raise ValueError(f"{far_count} locations are far from every grid cell of POIs; widen the grid levels")
+    if far_count == 0:
+        return graded.drop("_open")
+    pairs = index.pois.join(F.broadcast(far), how="cross").select(
+        "_lat", "_lon", F.struct(
+            planar_distance(F.col("_lat"), F.col("_lon"), F.col("latitude"), F.col("longitude")).alias("distance"),
+            F.col("poi_id").alias("poi_id"),
+        ).alias("hit"),
+    )
+    if k is None:
+        best = pairs.groupBy("_lat", "_lon").agg(F.min("hit.distance").alias("_best"))
+        ties = pairs.join(best, on=["_lat", "_lon"]).where(F.col("hit.distance") == F.col("_best"))
+        found = ties.groupBy("_lat", "_lon").agg(F.array_sort(F.collect_list("hit")).alias("_found"))
+    else:
+        found = None
+        remaining = pairs
+        for rank in range(k):
+            top = remaining.groupBy("_lat", "_lon").agg(F.min("hit").alias(f"_h{rank}"))
+            found = top if found is None else found.join(top, on=["_lat", "_lon"], how="left")
+            remaining = remaining.join(top, on=["_lat", "_lon"]).where(F.col("hit") != F.col(f"_h{rank}")).drop(f"_h{rank}")
+        found = found.select("_lat", "_lon", F.filter(F.array(*[F.col(f"_h{r}") for r in range(k)]), lambda h: h.isNotNull()).alias("_found"))
+    settled = graded.where(~F.col("_open")).drop("_open")
+    opened = graded.where("_open").join(
+        F.broadcast(found), (F.col(lat) == F.col("_lat")) & (F.col(lon) == F.col("_lon")), how="left"
+    )
+    opened = opened.select(*[F.col(c) for c in columns], F.coalesce(F.col("_found"), F.array().cast(f"array<{_HIT}>")).alias(out))
+    return settled.unionByName(opened)
+
+
 def label_nearest(requests: DataFrame, index: PoiIndex, *, ties: str = "all") -> DataFrame:
     """Requests with ``poi_id`` and ``distance`` of their nearest POI.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -157,3 +158,26 @@ def test_unreachable_and_too_long(spark):
     tasks, edges, _ = _sample_graph(spark)
     qs = spark.createDataFrame([(1, 36, 73), (2, 39, 36)], "question_id long, start_id long, goal_id long")
     assert graph.shortest_paths(edges, qs, max_hops=3).count() == 0
+
+
+def test_large_list_mode_gives_the_same_answers(spark):
+    import os
+
+    from tests.conftest import data_root
+    from lodestar.plans import geo
+
+    root = os.path.join(data_root(), "odd")
+    cleaned = geo.cleaned_requests(spark, root)
+    pois = geo.unique_pois(spark, root)
+    small = nearest.build_index(pois)
+    large = nearest.build_index(pois, max_fallback_pois=0)
+    assert small.small and not large.small
+
+    def rows(df):
+        return Counter(tuple(r) for r in df.collect())
+
+    for ties in ("all", "first"):
+        assert rows(nearest.label_nearest(cleaned, large, ties=ties)) == rows(nearest.label_nearest(cleaned, small, ties=ties))
+    locations = cleaned.select("latitude", "longitude").distinct()
+    flat = lambda df: Counter((r.latitude, r.longitude, tuple(tuple(h) for h in (r.nearest or []))) for r in df.collect())
+    assert flat(nearest.nearest_k(locations, large, 3)) == flat(nearest.nearest_k(locations, small, 3))
