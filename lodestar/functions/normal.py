@@ -39,7 +39,7 @@ def normal_cdf(z: Column) -> Column:
 
 
 def popularity_score(z: Column) -> Column:
-    """Score of a density z-score as the original scoring loop computes it.
+    """Split popularity score of a density z-score.
 
     ``-10 * Phi(z)`` below the mean, ``10 * (Phi(z) - 0.5)`` otherwise, rounded
     to two places. Values lie in (-5, 5) and are not monotone in z.

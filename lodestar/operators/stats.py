@@ -101,16 +101,16 @@ def with_normal_cdf(zscores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return zscores.select(*by, "poi_id", "zscore", normal_cdf(F.col("zscore")).alias("phi"))
 
 
-def popularity(zscores: DataFrame, by: Sequence[str] = (), scale: str = "original") -> DataFrame:
+def popularity(zscores: DataFrame, by: Sequence[str] = (), scale: str = "split") -> DataFrame:
     """Rounded popularity per POI.
 
-    ``scale='original'``: ``-10*Phi(z)`` below the mean, else ``10*(Phi(z)-0.5)``
+    ``scale='split'``: ``-10*Phi(z)`` below the mean, else ``10*(Phi(z)-0.5)``
     (in (-5, 5), not monotone). ``scale='monotone'``: ``20*(Phi(z)-0.5)``.
     """
-    if scale == "original":
+    if scale == "split":
         score = popularity_score(F.col("zscore"))
     elif scale == "monotone":
         score = monotone_popularity(F.col("zscore"))
     else:
-        raise ValueError(f"scale must be 'original' or 'monotone', not {scale!r}")
+        raise ValueError(f"scale must be 'split' or 'monotone', not {scale!r}")
     return zscores.select(*by, "poi_id", score.alias("popularity"))

@@ -1,8 +1,8 @@
 """JSON-like records and CSV files with headers, read into tables.
 
-``read_json_records`` infers a schema from every record (no sampling), as the
-scoring step once did to turn driver-side results back into a table; here the
-records are written and read by executors only. ``read_csv_table`` reads a
+``read_json_records`` infers a schema from every record (no sampling), for
+results exchanged as JSON lines; the records are written and read by
+executors only. ``read_csv_table`` reads a
 headered CSV with names trimmed and all values as text, or with a declared schema.
 """
 
