@@ -201,10 +201,8 @@ def dependency_levels(
             *keys, "task_id", (F.col("remaining") - F.coalesce(F.col("released"), F.lit(0))).alias("remaining")
         )
         updated = save(updated, f"pending_{level}")
-        frontier = save(
-            updated.where(F.col("remaining") == 0).select(*keys, "task_id", F.lit(level).alias("level")),
-            f"level_{level}",
-        )
+        # Rows of the saved table: no second write per level.
+        frontier = updated.where(F.col("remaining") == 0).select(*keys, "task_id", F.lit(level).alias("level"))
         pending = updated.where(F.col("remaining") > 0)
         assigned = assigned.unionByName(frontier)
     return nodes.select(*keys, "task_id").join(assigned, on=[*keys, "task_id"], how="left").select(

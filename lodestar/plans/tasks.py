@@ -66,27 +66,33 @@ def _blocks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _required(spark: SparkSession, root: str, edges: DataFrame) -> DataFrame:
-    """Goal and its ancestors, less the start's strict ancestors; the goal always stays."""
+    """Goal and its ancestors, less the start's strict ancestors; the goal always stays.
+
+    Both ancestor searches run as one reverse BFS, grouped by (question, side).
+    """
     questions = answerable_questions(spark, root)
     reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    goal_side = graph.bfs_layers(
-        reverse, questions.select(F.col("question_id").alias("group"), F.col("goal_id").alias("node"))
+    sides = questions.select(
+        "question_id", F.explode(F.array(
+            F.struct(F.lit("goal").alias("side"), F.col("goal_id").alias("node")),
+            F.struct(F.lit("start").alias("side"), F.col("start_id").alias("node")),
+        )).alias("s")
     )
-    start_side = graph.bfs_layers(
-        reverse, questions.select(F.col("question_id").alias("group"), F.col("start_id").alias("node"))
+    sources = sides.select(F.struct("question_id", "s.side").alias("group"), F.col("s.node").alias("node"))
+    found = graph.bfs_layers(reverse, sources).select(
+        F.col("group.question_id").alias("question_id"), F.col("group.side").alias("side"), "node", "hop"
     )
+    starts = questions.select("question_id", F.col("start_id").alias("node"))
     # Strict ancestors of the start: reached by one or more reverse edges. The
     # start itself is one only when it lies on a cycle, and it stays anyway.
-    done = start_side.where(F.col("hop") >= 1).join(
-        questions.select(F.col("question_id").alias("group"), F.col("start_id").alias("node")),
-        on=["group", "node"],
-        how="left_anti",
+    done = found.where((F.col("side") == "start") & (F.col("hop") >= 1)).select("question_id", "node").join(
+        starts, on=["question_id", "node"], how="left_anti"
     )
-    needed = goal_side.join(done, on=["group", "node"], how="left_anti").select("group", "node")
-    goals = questions.select(F.col("question_id").alias("group"), F.col("goal_id").alias("node"))
-    return needed.unionByName(goals).distinct().select(
-        F.col("group").alias("question_id"), F.col("node").alias("task_id")
+    needed = found.where(F.col("side") == "goal").select("question_id", "node").join(
+        done, on=["question_id", "node"], how="left_anti"
     )
+    goals = questions.select("question_id", F.col("goal_id").alias("node"))
+    return needed.unionByName(goals).distinct().select("question_id", F.col("node").alias("task_id"))
 
 
 # ---- scans -------------------------------------------------------------------
