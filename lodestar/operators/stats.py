@@ -82,13 +82,15 @@ def density_zscore(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each POI's density as a z-score against all POIs' densities (per ``by`` group).
 
     Moments are unweighted over rows with a density; the deviation is the
-    sample one. The moments table has one row per group, so it is broadcast.
+    sample one. Global moments are one row and broadcast; per-group moments
+    are joined on the group keys.
     """
     moments = stats.groupBy(*by).agg(
         F.avg("density").alias("mean_density"), F.stddev_samp("density").alias("stddev_density")
     )
     if by:
-        joined = stats.join(F.broadcast(moments), on=list(by), how="left")
+        # One row per group (e.g. per day): small, but uncounted, so AQE decides.
+        joined = stats.join(moments, on=list(by), how="left")
     else:
         # One row of global moments, broadcast to every POI row.
         joined = stats.crossJoin(F.broadcast(moments))

@@ -178,3 +178,17 @@ def test_stream_labels_and_stats_equal_batch(spark, root, tmp_dir):
     got = {r.poi_id: (r.request_count, r.radius) for r in streams.poi_stats_table(spark, f"{tmp_dir}/stats").collect()}
     want = {r.poi_id: (r.request_count, r.radius) for r in geo.poi_stats(spark, root).collect()}
     assert got == want
+
+
+def test_stateful_streams_restart_without_double_counting(spark, root, tmp_dir):
+    index = geo.poi_index(spark, root)
+    source = table_path(root, "geo_requests")
+    counts, summary = f"{tmp_dir}/counts", f"{tmp_dir}/stats"
+    streams.start_window_counts(streams.request_stream(spark, source), index, counts).awaitTermination()
+    streams.start_poi_stats(streams.request_stream(spark, source), index, summary).awaitTermination()
+    first_counts = _rows(streams.window_counts_table(spark, counts))
+    first_stats = _rows(streams.poi_stats_table(spark, summary))
+    streams.start_window_counts(streams.request_stream(spark, source), index, counts).awaitTermination()
+    streams.start_poi_stats(streams.request_stream(spark, source), index, summary).awaitTermination()
+    assert _rows(streams.window_counts_table(spark, counts)) == first_counts
+    assert _rows(streams.poi_stats_table(spark, summary)) == first_stats
