@@ -160,3 +160,19 @@ def positions_in_order(levels: DataFrame) -> DataFrame:
     """Position 1.. of each question's tasks by (level, task_id)."""
     order = Window.partitionBy("question_id").orderBy("level", "task_id")
     return levels.select("question_id", F.row_number().over(order).cast("long").alias("position"), "task_id", "level")
+
+
+def stack_step_tables(tables: list[DataFrame]) -> DataFrame | None:
+    """Stack step tables of different widths by position (``step_1 .. step_N``).
+
+    Narrower tables get NULL steps past their width; rows are kept as they are
+    (UNION ALL). ``None`` for an empty list.
+    """
+    if not tables:
+        return None
+    stacked = tables[0]
+    for table in tables[1:]:
+        stacked = stacked.unionByName(table, allowMissingColumns=True)
+    steps = sorted((c for c in stacked.columns if c.startswith("step_")), key=lambda c: int(c.split("_", 1)[1]))
+    others = [c for c in stacked.columns if not c.startswith("step_")]
+    return stacked.select(*others, *steps)

@@ -62,3 +62,12 @@ def test_labels_ignore_partitioning(spark, odd):
     base = _rows(nearest.label_nearest(cleaned, index))
     for parts in (1, 7):
         assert _rows(nearest.label_nearest(cleaned.repartition(parts, F.col("city")), index)) == base
+
+
+def test_stacking_step_tables_pads_by_position(spark):
+    narrow = spark.createDataFrame([(1, 2)], "step_1 long, step_2 long")
+    wide = spark.createDataFrame([(3, 4, 5), (3, 4, 5)], "step_1 long, step_2 long, step_3 long")
+    stacked = orderings.stack_step_tables([narrow, wide])
+    assert stacked.columns == ["step_1", "step_2", "step_3"]
+    assert sorted(tuple(r) for r in stacked.collect()) == [(1, 2, None), (3, 4, 5), (3, 4, 5)]
+    assert orderings.stack_step_tables([]) is None
