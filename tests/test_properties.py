@@ -71,3 +71,44 @@ def test_stacking_step_tables_pads_by_position(spark):
     assert stacked.columns == ["step_1", "step_2", "step_3"]
     assert sorted(tuple(r) for r in stacked.collect()) == [(1, 2, None), (3, 4, 5), (3, 4, 5)]
     assert orderings.stack_step_tables([]) is None
+
+
+def _python_parse(text):
+    import math
+    import re
+
+    if text is None:
+        return None
+    stripped = re.sub(r"^\s+|\s+$", "", text)
+    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", stripped):
+        return None
+    value = float(stripped)
+    return value if math.isfinite(value) else None
+
+
+def test_coordinate_parsing_matches_python(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from lodestar.functions.coordinates import parse_decimal
+
+    number = st.builds(
+        lambda sign, whole, frac, exp, left, right: f"{left}{sign}{whole}{frac}{exp}{right}",
+        st.sampled_from(["", "+", "-"]),
+        st.text("0123456789", min_size=1, max_size=5),
+        st.one_of(st.just(""), st.text("0123456789", min_size=1, max_size=4).map(lambda d: "." + d), st.just(".")),
+        st.one_of(st.just(""), st.integers(-400, 400).map(lambda e: f"e{e}"), st.just("E+3")),
+        st.sampled_from(["", " ", "\t", "  "]),
+        st.sampled_from(["", " ", "\r", "\n"]),
+    )
+    junk = st.text(" 0123456789.,-+eEnaNA/?x", max_size=8)
+    values = st.lists(st.one_of(number, junk, st.none()), min_size=1, max_size=200)
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(values)
+    def check(texts):
+        df = spark.createDataFrame([(t,) for t in texts], "v string")
+        got = [r.x for r in df.select(parse_decimal(F.col("v")).alias("x")).collect()]
+        assert got == [_python_parse(t) for t in texts]
+
+    check()
