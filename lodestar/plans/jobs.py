@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodestar.operators import dedup, graph, graph_checks, nearest, orderings, stats
 from lodestar.plans.stages import StageStore
