@@ -34,8 +34,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
-    """A fresh, unique folder under the shared folder for one run's tables."""
-    return "/".join([shared_dir(spark), "lodestar", *parts, uuid.uuid4().hex])
+    """A fresh, unique folder under the shared folder for one run's tables.
+
+    The folder is deleted when the Spark application ends.
+    """
+    path = "/".join([shared_dir(spark), "lodestar", *parts, uuid.uuid4().hex])
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return path
 
 
 def broadcast_if_small(df: DataFrame, row_bound: int | None) -> DataFrame:
