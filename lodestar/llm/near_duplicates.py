@@ -253,7 +253,7 @@ def near_duplicates(
         .where("copies > 1 or component is not null")
         .select("set_id", F.coalesce("component", "id").alias("component"))
     )
-    component = F.coalesce("component", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return sketches.join(answers, "set_id", "left").select(
         "id", "n_shingles", component.alias("component"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")
     )
