@@ -15,7 +15,9 @@ from lodestar.llm.grammar_store import read_tokens, write_tokens
 from lodestar.llm.groups import saved
 from lodestar.llm.histogram_sort import balanced_shards
 from lodestar.llm.near_duplicates import near_duplicates
+from lodestar.llm.neighbours import nearest_vectors
 from lodestar.llm.packing import pack_documents
+from lodestar.llm.personal_data import BASE_KINDS, find_personal_data
 from lodestar.llm.quality import score_documents, train
 from lodestar.llm.reply_trees import format_reply_trees, read_loss_text, read_turns
 from lodestar.llm.tokens import default_tokenizer
@@ -143,7 +145,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 GOOD_FROM = 0.3  # least score of a document that counts as good
 
 
-def _held_out():
+def held_out():
     """A fifth of all documents, by id, that no model learns from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
@@ -151,7 +153,21 @@ def _held_out():
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, learnt from labelled documents that are not held out."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    field = train(documents, _table(spark, folder, "labels").where(~_held_out()), "doc_id", "text", "quality")
-    return score_documents(documents.withColumn("held_out", _held_out()), field).select(
+    field = train(documents, _table(spark, folder, "labels").where(~held_out()), "doc_id", "text", "quality")
+    return score_documents(documents.withColumn("held_out", held_out()), field).select(
         "doc_id", "held_out", "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return nearest_vectors(_table(spark, folder, "embeddings")).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and all spans."""
+    found = find_personal_data(_table(spark, folder, "documents"), keep=["doc_id"])
+    named = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(named("base"), 256).alias("base_sha256"), named("spans").alias("spans"))
