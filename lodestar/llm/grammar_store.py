@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.llm.tokens import encode
+from lodestar.llm.tokens import encode, take_runs
 
 BLOCK_IDS = 1 << 20
 FIRST_RULE = 49_408  # ids below this are token ids; all symbols fit 16 bits
@@ -50,17 +50,23 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if len(chosen) > RULES_PER_ROUND:
             chosen = np.sort(chosen[np.argsort(-counts[chosen], kind="stable")[:RULES_PER_ROUND]])
         wanted = ordered[begin[chosen]]
-        place = np.minimum(np.searchsorted(wanted, pairs), len(wanted) - 1)
-        at = np.flatnonzero(wanted[place] == pairs)
+        made = np.stack([wanted >> np.uint32(16), wanted & np.uint32(0xFFFF)], axis=1)
+        # Most places fall away by either half of the pair alone.
+        opens, closes = np.zeros(1 << 16, bool), np.zeros(1 << 16, bool)
+        opens[made[:, 0]], closes[made[:, 1]] = True, True
+        at = np.flatnonzero(opens[symbols[:-1]] & closes[symbols[1:]])
+        place = np.minimum(np.searchsorted(wanted, pairs[at]), len(wanted) - 1)
+        found = wanted[place] == pairs[at]
+        at, place = at[found], place[found]
         # Of pairs that overlap in a row, every second one is replaced.
         starts = np.concatenate([[True], np.diff(at) != 1])
         run = at[starts][np.cumsum(starts) - 1]
-        at = at[(at - run) % 2 == 0]
-        symbols[at] = following + place[at]
+        second = (at - run) % 2 == 1
+        at, place = at[~second], place[~second]
+        symbols[at] = following + place
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
         symbols = symbols[kept]
-        made = np.stack([wanted >> np.uint32(16), wanted & np.uint32(0xFFFF)], axis=1)
         sizes[following : following + len(made)] = sizes[made].sum(axis=1)
         rules.append(made)
         following += len(made)
@@ -71,22 +77,30 @@ class Grammar:
     """Decoder of one block."""
 
     def __init__(self, symbols: np.ndarray, rules: np.ndarray, rule_lengths: np.ndarray):
-        self.symbols, self.rules = symbols, rules
+        self.symbols = symbols
         self.sizes = np.concatenate([np.ones(FIRST_RULE, np.int64), rule_lengths])
         self.ends = np.cumsum(self.sizes[symbols])
+        # What every symbol stands for, one after another; token ids stand for themselves.
+        self.spelled = np.concatenate([np.arange(FIRST_RULE), self._spell(np.arange(FIRST_RULE, len(self.sizes)), rules)])
+        self.begins = np.cumsum(self.sizes) - self.sizes
 
-    def ids(self, start: int, stop: int) -> np.ndarray:
-        """Token ids from place ``start`` up to ``stop`` of the block."""
-        first, last = np.searchsorted(self.ends, [start, stop - 1], "right")
-        part = self.symbols[first : last + 1].astype(np.int64)
-        skipped = start - (self.ends[first] - self.sizes[self.symbols[first]])
+    @staticmethod
+    def _spell(part: np.ndarray, rules: np.ndarray) -> np.ndarray:
         while (nested := part >= FIRST_RULE).any():
             place = np.cumsum(nested + 1) - nested - 1
             wider = np.empty(len(part) + nested.sum(), np.int64)
             wider[place[~nested]] = part[~nested]
-            wider[place[nested]], wider[place[nested] + 1] = self.rules[part[nested] - FIRST_RULE].T
+            wider[place[nested]], wider[place[nested] + 1] = rules[part[nested] - FIRST_RULE].T
             part = wider
-        return part[skipped : skipped + stop - start]
+        return part
+
+    def ids(self, start: int, stop: int) -> np.ndarray:
+        """Token ids from place ``start`` up to ``stop`` of the block."""
+        first, last = np.searchsorted(self.ends, [start, stop - 1], "right")
+        part = self.symbols[first : last + 1]
+        skipped = start - (self.ends[first] - self.sizes[part[0]])
+        spelled = take_runs(self.spelled, self.begins[part], self.sizes[part])
+        return spelled[skipped : skipped + stop - start]
 
 
 def _write(tokenizer: str):

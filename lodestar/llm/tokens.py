@@ -50,7 +50,7 @@ def sentence_ends(path: str) -> np.ndarray:
     return closing
 
 
-def _take(flat: np.ndarray, begin: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def take_runs(flat: np.ndarray, begin: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenate the runs of ``flat`` that start at ``begin`` and hold ``lengths`` values."""
     shift = begin - np.cumsum(lengths) + lengths
     return flat[np.repeat(shift, lengths) + np.arange(lengths.sum())]
@@ -91,7 +91,7 @@ def _word_ids(path: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     mask = plain.to_numpy(zero_copy_only=False)
     order = np.empty(len(words), np.int64)
     order[np.concatenate([np.flatnonzero(mask), np.flatnonzero(~mask)])] = np.arange(len(words))
-    return _take(ids, (close - lengths)[order], lengths[order]), np.cumsum(lengths[order])
+    return take_runs(ids, (close - lengths)[order], lengths[order]), np.cumsum(lengths[order])
 
 
 def encode(path: str, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -121,7 +121,7 @@ def _encode_run(path: str, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, n
     flat, close = _word_ids(path, pieces.dictionary)
     lengths = np.diff(close, prepend=0)
     both = pieces.indices.to_numpy().reshape(2, -1).T.ravel()
-    flat = _take(flat, (close - lengths)[both], lengths[both])
+    flat = take_runs(flat, (close - lengths)[both], lengths[both])
     word_lengths = lengths[both].reshape(-1, 2).sum(axis=1)
     # The end id is one more word.
     flat = np.append(flat, np.uint16(END_ID))
@@ -135,5 +135,5 @@ def _encode_run(path: str, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, n
         at = np.insert(index[bounds[first] : bounds[last]], own[1:], len(distinct))
         sizes = word_lengths[at]
         sums = np.concatenate([[0], np.cumsum(sizes)])
-        yield first, _take(flat, word_begin[at], sizes), sums[own + np.arange(len(own))]
+        yield first, take_runs(flat, word_begin[at], sizes), sums[own + np.arange(len(own))]
         first = last
