@@ -31,23 +31,12 @@ def _labelled_only(labelled: DataFrame) -> DataFrame:
 def request_poi_distances(requests: DataFrame, pois: DataFrame) -> DataFrame:
     """Every (request row, POI) pair with its planar distance.
 
-    The output has rows x POIs rows by definition. The POI list is counted and
-    shipped to every task as one array, so requests are never shuffled.
+    The output has rows x POIs rows by definition, for a POI list of any size.
     """
-    usable = pois.select("poi_id", "latitude", "longitude")
-    poi_count = usable.count()
-    if poi_count > nearest.MAX_FALLBACK_POIS:
-        raise ValueError(f"{poi_count} POIs are too many to pair with every request")
-    everything = usable.agg(F.collect_list(F.struct("poi_id", "latitude", "longitude")).alias("all_pois"))
-    paired = requests.select("request_id", "latitude", "longitude").crossJoin(F.broadcast(everything))
-    exploded = paired.select("request_id", "latitude", "longitude", F.explode("all_pois").alias("poi"))
-    return exploded.select(
-        "request_id",
-        F.col("poi.poi_id").alias("poi_id"),
-        planar_distance(F.col("latitude"), F.col("longitude"), F.col("poi.latitude"), F.col("poi.longitude")).alias(
-            "distance"
-        ),
-    )
+    places = pois.select("poi_id", F.col("latitude").alias("poi_latitude"), F.col("longitude").alias("poi_longitude"))
+    distance = planar_distance(F.col("latitude"), F.col("longitude"), F.col("poi_latitude"), F.col("poi_longitude"))
+    paired = requests.select("request_id", "latitude", "longitude").crossJoin(places)
+    return paired.select("request_id", "poi_id", distance.alias("distance"))
 
 
 def poi_neighbor_distance(pois: DataFrame) -> DataFrame:

@@ -20,12 +20,14 @@ def relation_problems(lines: DataFrame, tasks: DataFrame) -> DataFrame:
     src, dst = parse_relation(F.col("relation"))
     parsed = lines.select("relation", src.alias("src"), dst.alias("dst"))
     ids = tasks.select("task_id")
-    flagged = parsed.join(
+    # Malformed lines share a NULL key, so they stay out of the joins.
+    whole = F.col("src").isNotNull() & F.col("dst").isNotNull()
+    malformed = parsed.where(~whole).select("relation", "src", "dst", F.lit("malformed").alias("reason"))
+    flagged = parsed.where(whole).join(
         ids.select(F.col("task_id").alias("src"), F.lit(True).alias("src_known")), on="src", how="left"
     ).join(ids.select(F.col("task_id").alias("dst"), F.lit(True).alias("dst_known")), on="dst", how="left")
     reason = (
-        F.when(F.col("src").isNull() | F.col("dst").isNull(), F.lit("malformed"))
-        .when(F.col("src_known").isNull() | F.col("dst_known").isNull(), F.lit("unknown_task"))
+        F.when(F.col("src_known").isNull() | F.col("dst_known").isNull(), F.lit("unknown_task"))
         .when(F.col("src") == F.col("dst"), F.lit("self_loop"))
     )
     with_reason = flagged.select("relation", "src", "dst", reason.alias("reason"))
@@ -42,7 +44,7 @@ def relation_problems(lines: DataFrame, tasks: DataFrame) -> DataFrame:
     repeated = repeats.where(F.col("n") > 0).select(
         "relation", "src", "dst", F.explode(F.array_repeat(F.lit("repeated"), F.col("n").cast("int"))).alias("reason")
     )
-    return bad.unionByName(repeated)
+    return malformed.unionByName(bad).unionByName(repeated)
 
 
 def question_status(questions: DataFrame, tasks: DataFrame, summary: DataFrame) -> DataFrame:

@@ -39,9 +39,15 @@ def nth_permutation(items: Column, index: Column) -> Column:
 
 
 def permutation_count(items: Column) -> Column:
+    """n! for n items; NULL above 20 items, where it exceeds a long."""
     return F.factorial(F.size(items))
 
 
+def countable(count: Column, name: Column, what: str) -> Column:
+    """``count``, or an error that names the row whose orders cannot all be listed."""
+    return F.coalesce(count, F.raise_error(F.concat(F.lit(f"too many orders to list for {what} "), name)))
+
+
 def explode_indices(df: DataFrame, count: str, out: str = "index") -> DataFrame:
     """One row per ``index`` in 0..count-1 of each row, spread over tasks by block."""
     blocks = F.sequence(F.lit(0), ((F.col(count) + EXPAND_BLOCK - 1) / EXPAND_BLOCK).cast("long") - 1)
@@ -57,7 +63,8 @@ def prerequisite_permutations(tasks: DataFrame, prerequisites: DataFrame) -> Dat
     lists = tasks.select("task_id").join(prerequisites, on="task_id", how="left").select(
         "task_id", F.coalesce(F.col("prerequisites"), F.array().cast("array<bigint>")).alias("prerequisites")
     )
-    counted = lists.withColumn("n", permutation_count(F.col("prerequisites")))
+    count = permutation_count(F.col("prerequisites"))
+    counted = lists.withColumn("n", countable(count, F.col("task_id").cast("string"), "task"))
     expanded = explode_indices(counted, "n")
     return expanded.select("task_id", nth_permutation(F.col("prerequisites"), F.col("index")).alias("permutation"))
 
@@ -80,8 +87,8 @@ def path_blocks(paths: DataFrame, prerequisites: DataFrame) -> DataFrame:
 
 
 def ordering_count(blocks: Column) -> Column:
-    """Product of d! over the blocks; 1 for none."""
-    return F.aggregate(blocks, F.lit(1).cast("long"), lambda acc, b: acc * F.factorial(F.size(b)))
+    """Product of d! over the blocks; 1 for none, NULL if it exceeds a long."""
+    return F.aggregate(blocks, F.lit(1).cast("long"), lambda acc, b: F.try_multiply(acc, F.factorial(F.size(b))))
 
 
 def ordering_counts(blocks: DataFrame) -> DataFrame:
@@ -107,12 +114,39 @@ def _decode_ordering(blocks: Column, index: Column, goal: Column) -> Column:
 
 def path_orderings(blocks: DataFrame) -> DataFrame:
     """``question_id, path, steps``: every ordering of every path."""
-    counted = blocks.withColumn("n", ordering_count(F.col("blocks")))
+    count = ordering_count(F.col("blocks"))
+    counted = blocks.withColumn("n", countable(count, F.array_join("path", "->"), "path"))
     expanded = explode_indices(counted, "n")
     goal = F.element_at(F.col("path"), -1)
     return expanded.select("question_id", "path", _decode_ordering(F.col("blocks"), F.col("index"), goal).alias("steps"))
 
 
+def possible_blocks(blocks: DataFrame, required: DataFrame) -> DataFrame:
+    """Paths whose orderings hold each required task of the question once and nothing else.
+
+    All orderings of a path have the same tasks, so this is settled before any is expanded.
+    """
+    needed = required.groupBy("question_id").agg(F.array_sort(F.collect_set("task_id")).alias("required"))
+    steps = F.concat(F.flatten("blocks"), F.array(F.element_at("path", -1)))
+    return blocks.join(needed, on="question_id").where(F.array_sort(steps) == F.col("required")).drop("required")
+
+
+def step_width(blocks: DataFrame) -> int:
+    """Length of the longest ordering (at least 13), from the sizes of the path blocks."""
+    longest = blocks.agg(F.max(F.size(F.flatten("blocks")) + 1)).first()[0] or 0
+    return max(MIN_WIDE_STEPS, int(longest))
+
+
+def inner_edges(graph: DataFrame, required: DataFrame) -> DataFrame:
+    """``question_id, src, dst``: edges between required tasks of one question.
+
+    The join starts from ``dst``: a task has few prerequisites, while a shared
+    task can be the prerequisite of very many.
+    """
+    into = graph.join(required.withColumnRenamed("task_id", "dst"), on="dst")
+    return into.join(required.withColumnRenamed("task_id", "src"), on=["question_id", "src"]).select("question_id", "src", "dst")
+
+
 def wide_steps(orderings: DataFrame, width: int | None = None, keep: tuple[str, ...] = ("question_id", "path")) -> DataFrame:
     """Orderings as ``step_1 .. step_W`` columns, NULL past an ordering's end.
 
@@ -135,12 +169,7 @@ def valid_orderings(orderings: DataFrame, required: DataFrame, graph: DataFrame)
     expressions on each ordering row.
     """
     req_sets = required.groupBy("question_id").agg(F.collect_set("task_id").alias("required"))
-    req_edges = (
-        graph.join(required.withColumnRenamed("task_id", "src"), on="src")
-        .join(required.withColumnRenamed("task_id", "dst"), on=["question_id", "dst"])
-        .groupBy("question_id")
-        .agg(F.collect_list(F.struct("src", "dst")).alias("edges"))
-    )
+    req_edges = inner_edges(graph, required).groupBy("question_id").agg(F.collect_list(F.struct("src", "dst")).alias("edges"))
     per_question = req_sets.join(req_edges, on="question_id", how="left")
     checked = orderings.join(per_question, on="question_id", how="inner")
     steps = F.col("steps")

@@ -171,11 +171,13 @@ def path_orderings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def path_orderings_wide(spark: SparkSession, root: str) -> DataFrame:
-    return orderings.wide_steps(path_orderings(spark, root))
+    blocks = checkpoint_save(_blocks(spark, root), "blocks")
+    return orderings.wide_steps(orderings.path_orderings(blocks), orderings.step_width(blocks))
 
 
 def ragged_union(spark: SparkSession, root: str) -> DataFrame:
-    return orderings.wide_steps(path_orderings(spark, root), keep=())
+    blocks = checkpoint_save(_blocks(spark, root), "blocks")
+    return orderings.wide_steps(orderings.path_orderings(blocks), orderings.step_width(blocks), keep=())
 
 
 def reachable_tasks(spark: SparkSession, root: str) -> DataFrame:
@@ -192,11 +194,7 @@ def task_order(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)
     edges = checkpoint_save(clean_graph(spark, root), "graph")
     required = checkpoint_save(_required(spark, root, edges), "required")
-    inner = (
-        edges.join(required.withColumnRenamed("task_id", "src"), on="src")
-        .join(required.withColumnRenamed("task_id", "dst"), on=["question_id", "dst"])
-        .select("question_id", "src", "dst")
-    )
+    inner = orderings.inner_edges(edges, required)
     levels = graph.dependency_levels(required, inner, by=("question_id",))
     cyclic = levels.where(F.col("level").isNull()).select("question_id").distinct()
     acyclic = levels.join(cyclic, on="question_id", how="left_anti")
@@ -206,16 +204,18 @@ def task_order(spark: SparkSession, root: str) -> DataFrame:
 def valid_path_orderings(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)
     edges, paths = _graph_and_paths(spark, root)
-    all_orderings = orderings.path_orderings(orderings.path_blocks(paths, prerequisites(edges)))
-    required = _required(spark, root, edges)
-    return orderings.valid_orderings(all_orderings, required, edges)
+    required = checkpoint_save(_required(spark, root, edges), "required")
+    blocks = orderings.possible_blocks(orderings.path_blocks(paths, prerequisites(edges)), required)
+    return orderings.valid_orderings(orderings.path_orderings(blocks), required, edges)
 
 
 def question_answers(spark: SparkSession, root: str) -> DataFrame:
     edges, paths = _graph_and_paths(spark, root)
     counts = orderings.ordering_counts(orderings.path_blocks(paths, prerequisites(edges)))
+    # NULL if the orderings of any path, or all together, are too many for a long.
+    total = F.when(F.count("ordering_count") == F.count(F.lit(1)), F.try_sum("ordering_count"))
     summary = paths.join(counts, on=["question_id", "path"]).groupBy("question_id").agg(
-        F.min("hops").alias("hops"), F.count(F.lit(1)).alias("path_count"), F.sum("ordering_count").alias("ordering_count")
+        F.min("hops").alias("hops"), F.count(F.lit(1)).alias("path_count"), total.alias("ordering_count")
     )
     return graph_checks.question_status(scanned_questions(spark, root), task_ids(spark, root), summary)
 

@@ -106,58 +106,82 @@ def test_popularity_scale_values(spark):
     assert got == [-0.23, -1.59, -4.96, 0.0, 3.41, 4.77]
 
 
-SAMPLE_TASKS = "3,4,5,20,21,36,39,41,56,73,94,97,100,102,112,11,12,13"
-# A prerequisite graph with two fewest-hop paths from 73 to 36.
-SAMPLE_EDGES = [
-    "39->73", "41->73", "21->20", "73->20", "100->20", "20->94", "20->97", "112->97",
-    "56->102", "94->102", "97->102", "102->36", "3->4", "4->5", "5->3", "3->3",
-    "20->94", "bad line", "7->",
+# Made up for these tests. Task 209 can be reached from 201 in two steps, through
+# 204 or 205, and in three through 206 and 207; 210 and 211 need each other.
+SMALL_TASKS = "201,202,203,204,205,206,207,208,209,210,211,212"
+SMALL_EDGES = [
+    "201->204", "202->204", "203->204", "201->205", "208->205", "201->206", "206->207",
+    "204->209", "205->209", "207->209", "210->211", "211->210", "211->212", "212->212",
+    "201->204", "no arrow", "205->",
 ]
 
 
-def _sample_graph(spark):
-    tasks = scan_task_list(spark.createDataFrame([(0, SAMPLE_TASKS)], "list_id long, task_ids string"))
-    edges = graph.clean_graph(tasks, scan_edge_list(spark.createDataFrame([(e,) for e in SAMPLE_EDGES], "relation string")))
-    questions = scan_questions(spark.createDataFrame([(1, "starting task: 73\ngoal task: 36")], "question_id long, question_text string"))
+def _small_graph(spark):
+    tasks = scan_task_list(spark.createDataFrame([(0, SMALL_TASKS)], "list_id long, task_ids string"))
+    edges = graph.clean_graph(tasks, scan_edge_list(spark.createDataFrame([(e,) for e in SMALL_EDGES], "relation string")))
+    questions = scan_questions(spark.createDataFrame([(1, "starting task: 201\ngoal task: 209")], "question_id long, question_text string"))
     return tasks, edges, graph.valid_questions(questions, tasks)
 
 
-def test_sample_paths_and_orderings(spark):
-    tasks, edges, questions = _sample_graph(spark)
-    paths = sorted(tuple(r.path) for r in graph.shortest_paths(edges, questions).collect())
-    assert paths == [(73, 20, 94, 102, 36), (73, 20, 97, 102, 36)]
-    prereqs = edges.groupBy(F.col("dst").alias("task_id")).agg(F.array_sort(F.collect_set("src")).alias("prerequisites"))
-    blocks = orderings.path_blocks(graph.shortest_paths(edges, questions), prereqs)
+def _prerequisites(edges):
+    return edges.groupBy(F.col("dst").alias("task_id")).agg(F.array_sort(F.collect_set("src")).alias("prerequisites"))
+
+
+def test_small_graph_paths_and_orderings(spark):
+    _, edges, questions = _small_graph(spark)
+    paths = graph.shortest_paths(edges, questions)
+    assert sorted(tuple(r.path) for r in paths.collect()) == [(201, 204, 209), (201, 205, 209)]
+    blocks = orderings.path_blocks(paths, _prerequisites(edges))
     rows = orderings.path_orderings(blocks).collect()
-    # 3! * 1 * 3! * 1 and 3! * 2! * 3! * 1 orderings.
-    assert len(rows) == 36 + 72
-    assert len({(tuple(r.path), tuple(r.steps)) for r in rows}) == 108
-    wide = orderings.wide_steps(orderings.path_orderings(blocks))
-    assert len(wide.columns) == 2 + 13
+    # 204 has 3 prerequisites, 205 has 2 and 209 has 3: 3! * 3! and 2! * 3! orderings.
+    assert Counter(tuple(r.path) for r in rows) == {(201, 204, 209): 36, (201, 205, 209): 12}
+    assert len({(tuple(r.path), tuple(r.steps)) for r in rows}) == 48
+    assert all(r.steps[-1] == 209 and set(r.steps[-4:-1]) == {204, 205, 207} for r in rows)
+    assert orderings.step_width(blocks) == 13
+    assert len(orderings.wide_steps(orderings.path_orderings(blocks)).columns) == 2 + 13
 
 
 def test_cycles_and_levels(spark):
-    tasks, edges, _ = _sample_graph(spark)
+    tasks, edges, _ = _small_graph(spark)
     cycles = {r.task_id: r.cycle_id for r in graph.cycle_groups(graph.ancestors(edges)).collect()}
-    assert cycles == {3: 3, 4: 3, 5: 3}
+    assert cycles == {210: 210, 211: 210, 212: 212}  # 212 needs itself
     levels = {r.task_id: r.level for r in graph.dependency_levels(tasks, edges).collect()}
-    assert levels[3] is None and levels[39] == 0 and levels[73] == 1 and levels[20] == 2 and levels[36] == 5
+    assert [levels[k] for k in range(201, 210)] == [0, 0, 0, 1, 1, 1, 2, 0, 3]
+    assert levels[210] is None and levels[211] is None
 
 
 def test_start_equals_goal(spark):
-    tasks, edges, _ = _sample_graph(spark)
-    same = spark.createDataFrame([(7, 20, 20)], "question_id long, start_id long, goal_id long")
-    rows = graph.shortest_paths(edges, same).collect()
-    assert [(r.hops, list(r.path)) for r in rows] == [(0, [20])]
-    prereqs = edges.groupBy(F.col("dst").alias("task_id")).agg(F.array_sort(F.collect_set("src")).alias("prerequisites"))
-    steps = [list(r.steps) for r in orderings.path_orderings(orderings.path_blocks(graph.shortest_paths(edges, same), prereqs)).collect()]
-    assert steps == [[20]]
+    _, edges, _ = _small_graph(spark)
+    same = spark.createDataFrame([(7, 205, 205)], "question_id long, start_id long, goal_id long")
+    paths = graph.shortest_paths(edges, same)
+    assert [(r.hops, list(r.path)) for r in paths.collect()] == [(0, [205])]
+    rows = orderings.path_orderings(orderings.path_blocks(paths, _prerequisites(edges))).collect()
+    assert [list(r.steps) for r in rows] == [[205]]
 
 
 def test_unreachable_and_too_long(spark):
-    tasks, edges, _ = _sample_graph(spark)
-    qs = spark.createDataFrame([(1, 36, 73), (2, 39, 36)], "question_id long, start_id long, goal_id long")
-    assert graph.shortest_paths(edges, qs, max_hops=3).count() == 0
+    _, edges, _ = _small_graph(spark)
+    asked = spark.createDataFrame([(1, 209, 201), (2, 201, 209)], "question_id long, start_id long, goal_id long")
+    assert graph.shortest_paths(edges, asked, max_hops=1).count() == 0
+
+
+def test_orders_beyond_counting(spark):
+    """Too many orders to list is an error that names the task; counts of other paths still come out."""
+    needs = spark.createDataFrame([(1, list(range(100, 121))), (2, [5, 6])], "task_id long, prerequisites array<long>")
+    with pytest.raises(Exception, match="too many orders to list for task 1"):
+        orderings.prerequisite_permutations(needs.select("task_id"), needs).collect()
+    five = [list(range(5))] * 10
+    blocks = spark.createDataFrame([(1, [0, 1], five), (2, [0, 2], [[5, 6]])], "question_id long, path array<long>, blocks array<array<long>>")
+    assert {r.question_id: r.ordering_count for r in orderings.ordering_counts(blocks).collect()} == {1: None, 2: 2}
+    with pytest.raises(Exception, match="too many orders to list for path 0->1"):
+        orderings.path_orderings(blocks).collect()
+
+
+def test_only_paths_over_the_required_tasks_are_expanded(spark):
+    rows = [(1, [1, 3], [[1, 2]]), (1, [2, 3], [[1, 4]]), (2, [1, 3], [[1, 1]])]
+    blocks = spark.createDataFrame(rows, "question_id long, path array<long>, blocks array<array<long>>")
+    required = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 1), (2, 3)], "question_id long, task_id long")
+    assert [(r.question_id, r.path) for r in orderings.possible_blocks(blocks, required).collect()] == [(1, [1, 3])]
 
 
 def test_large_list_mode_gives_the_same_answers(spark):

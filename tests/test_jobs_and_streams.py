@@ -59,6 +59,8 @@ def test_popularity_job_rerun_replaces_half_written_stage(spark, root, tmp_dir):
     finally:
         conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     assert not store.is_complete("poi_stats")
+    with pytest.raises(FileNotFoundError, match="not complete"):
+        store.read("poi_stats")
     result = jobs.run_popularity_job(spark, requests, pois, tmp_dir)
     assert [tuple(r) for r in result.collect()] == [tuple(r) for r in geo.poi_popularity(spark, root).collect()]
     assert _rows(store.read("poi_stats")) == _rows(geo.poi_stats(spark, root))
