@@ -105,6 +105,8 @@ def _record(data: bytes, start: int) -> tuple[dict, int]:
         raise ValueError("record does not end where its length says")
     names = (line.partition(b":") for line in head.split(b"\r\n")[1:])
     fields = {name.strip().lower(): value.strip().decode("utf-8", "replace") for name, _, value in names}
+    if not fields.get(b"warc-record-id") or not fields.get(b"warc-type"):
+        raise ValueError("a required header is missing")
     block = data[begin:end]
     if (claimed := fields.get(b"warc-block-digest", "")).startswith("sha1:") and claimed[5:] != _sha1(block):
         raise ValueError("block digest differs")
