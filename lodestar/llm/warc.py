@@ -14,9 +14,11 @@ import re
 import zlib
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 RECORD_END = "\r\n\r\n"
 FILE_RECORDS = 2000  # bounds what a reading task holds at once
@@ -35,21 +37,33 @@ def sha1_base32(payload: Column) -> Column:
     return F.translate(F.concat(*parts), _DIGITS, _BASE32)
 
 
+@F.pandas_udf(BinaryType())
+def deflated(payload: pd.Series) -> pd.Series:
+    return payload.map(zlib.compress)
+
+
+@F.pandas_udf(BinaryType())
+def inflated(packed: pd.Series) -> pd.Series:
+    return packed.map(zlib.decompress)
+
+
 def write_archives(pages: DataFrame, path: str, id_column: str, uri_column: str, payload_column: str, capture_date: str = CAPTURE_DATE) -> None:
     """Write one record per page. Of pages with equal payloads, the one of the largest id holds it.
 
     The others are revisit records that name it. Rows that repeat that id are
     all written in full, as are pages whose group has no id. A null payload is
-    empty, and a null address or id leaves its header empty.
+    empty, and a null address or id leaves its header empty. Payloads are
+    shuffled once, compressed, to meet the page that holds them.
     """
     rows = pages.select(
         F.col(id_column).cast("string").alias("id"),
         F.col(id_column).alias("order"),
         F.regexp_replace(F.coalesce(uri_column, F.lit("")), r"[\r\n]", " ").alias("uri"),
-        F.coalesce(F.col(payload_column), F.lit("")).alias("payload"),
-    ).withColumn("digest", sha1_base32(F.col("payload").cast("binary")))
+        F.coalesce(F.col(payload_column), F.lit("")).cast("binary").alias("payload"),
+    ).withColumn("digest", sha1_base32(F.col("payload")))
     holders = rows.groupBy("digest").agg(F.max("order").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n")
-    rows = rows.join(holders, "digest", "left").withColumn("revisit", F.coalesce(~F.col("holder").eqNullSafe(F.col("order")) & F.col("holder").isNotNull(), F.lit(False)))
+    rows = rows.withColumn("payload", deflated("payload")).join(holders, "digest", "left")
+    rows = rows.withColumn("payload", inflated("payload").cast("string")).withColumn("revisit", F.coalesce(~F.col("holder").eqNullSafe(F.col("order")) & F.col("holder").isNotNull(), F.lit(False)))
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
         F.octet_length("payload"),
