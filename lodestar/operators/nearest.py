@@ -9,12 +9,10 @@ only those candidates.
 
 Any POI outside the block is more than ``c`` away, so when the best candidate
 is nearer than ``c`` it is the true nearest and every exact tie is among the
-candidates. Requests without such a candidate try a coarser grid, and the few
-left after that compare against the whole list, which is the exact answer by
-definition. The coarse levels are only evaluated for rows that need them.
-When the list is too long for one broadcast array, grid tables take shuffled
-joins and the rows left open are settled by an exhaustive pass per distinct
-location (see ``_resolve_far_rows``).
+candidates. The few requests without such a candidate search the whole list,
+held as rectangles of neighbouring POIs: a rectangle is opened only if its near
+side is no farther than the far side of the best ones. The same steps serve
+lists of any length, tables and streams.
 """
 
 from __future__ import annotations
@@ -25,33 +23,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.coordinates import grid_cell, planar_distance
-from lodestar.session import MAX_BROADCAST_ROWS, shared_dir
+from lodestar.session import MAX_BROADCAST_ROWS
 
 # Cell sides in degrees, finest first; a row resolved at a level never reaches
 # the next one.
 DEFAULT_LEVELS = (0.1, 1.6)
-# Relative margin that keeps the "nearer than c" test safe from rounding in the
-# cell index.
+# Relative margin that keeps comparisons of bounds safe from rounding.
 _SAFETY = 1e-9
-# The exhaustive fallback holds every POI in one broadcast array.
-MAX_FALLBACK_POIS = 200_000
+# Side in degrees of the areas whose POIs share a rectangle.
+RECTANGLE_SIDE = 1.0
 
 
 @dataclass(frozen=True)
 class PoiIndex:
-    """Grid candidate tables and the full list of POIs.
-
-    ``small``: the full list fits in one broadcast array (the usual case, a
-    reference list of thousands); otherwise rows the grid cannot settle are
-    resolved by an exhaustive pass over the POI table instead.
-    """
+    """Grid candidate tables, and the whole list as one row of rectangles."""
 
     levels: tuple[float, ...]
     cells: tuple[DataFrame, ...]
-    everything: DataFrame
+    rectangles: DataFrame
     poi_count: int
-    pois: DataFrame
-    small: bool
     broadcast_cells: bool
 
 
@@ -68,13 +58,24 @@ def cell_copies(pois: DataFrame, size: float) -> DataFrame:
     return rows.select("cell_i", (F.col("cj") + F.col("dj")).alias("cell_j"), "poi")
 
 
-def build_index(pois: DataFrame, levels: tuple[float, ...] = DEFAULT_LEVELS,
-                max_fallback_pois: int = MAX_FALLBACK_POIS) -> PoiIndex:
+def _rectangles(pois: DataFrame) -> DataFrame:
+    """One row: an array of rectangles, each with its bounds and the POIs in it."""
+    area = [grid_cell(F.col(c), RECTANGLE_SIDE).alias(c[:3]) for c in ("latitude", "longitude")]
+    each = pois.groupBy(*area).agg(
+        F.min("latitude").alias("south"),
+        F.max("latitude").alias("north"),
+        F.min("longitude").alias("west"),
+        F.max("longitude").alias("east"),
+        F.collect_list(F.struct("poi_id", "latitude", "longitude")).alias("pois"),
+    )
+    return each.agg(F.collect_list(F.struct("south", "north", "west", "east", "pois")).alias("rectangles"))
+
+
+def build_index(pois: DataFrame, levels: tuple[float, ...] = DEFAULT_LEVELS) -> PoiIndex:
     """Index POIs (``poi_id, latitude, longitude``; NULL coordinates ignored).
 
-    Counts the POIs once: the count proves the broadcast sizes (each level has
-    at most nine copies of each POI) and decides whether the full list can be
-    one broadcast array.
+    Counts the POIs once. Each level has at most nine copies of each POI, so the
+    count tells whether its table may be broadcast or is left to a shuffled join.
     """
     usable = pois.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "poi_id", "latitude", "longitude"
@@ -84,18 +85,40 @@ def build_index(pois: DataFrame, levels: tuple[float, ...] = DEFAULT_LEVELS,
         cell_copies(usable, size).groupBy("cell_i", "cell_j").agg(F.collect_list("poi").alias("candidates"))
         for size in levels
     )
-    everything = usable.agg(F.collect_list(F.struct("poi_id", "latitude", "longitude")).alias("all_pois"))
     return PoiIndex(
-        tuple(levels),
-        cells,
-        everything,
-        poi_count,
-        usable,
-        small=poi_count <= max_fallback_pois,
-        broadcast_cells=poi_count * 9 <= MAX_BROADCAST_ROWS,
+        tuple(levels), cells, _rectangles(usable), poi_count, broadcast_cells=poi_count * 9 <= MAX_BROADCAST_ROWS
     )
 
 
+def _within_reach(rectangles: Column, lat: Column, lon: Column, k: int) -> Column:
+    """POIs of every rectangle that can hold one of the ``k`` nearest, ties included.
+
+    Each rectangle holds a POI, so the k-th smallest distance to a far corner is
+    one that k POIs do not exceed.
+    """
+    zero = F.lit(0.0)
+
+    def far_corner(r: Column) -> Column:
+        return planar_distance(
+            F.greatest(F.abs(lat - r["south"]), F.abs(lat - r["north"])),
+            F.greatest(F.abs(lon - r["west"]), F.abs(lon - r["east"])),
+            zero,
+            zero,
+        )
+
+    def near_side(r: Column) -> Column:
+        return planar_distance(
+            F.greatest(r["south"] - lat, lat - r["north"], zero), F.greatest(r["west"] - lon, lon - r["east"], zero), zero, zero
+        )
+
+    reach = F.get(F.array_sort(F.transform(rectangles, far_corner)), k - 1)
+    reach = F.coalesce(reach, F.lit(float("inf"))) * (1 + _SAFETY)
+    # A lambda argument is computed once; written into the filter, the reach
+    # would be computed again for every rectangle.
+    opened = F.transform(F.array(reach), lambda limit: F.filter(rectangles, lambda r: near_side(r) <= limit))
+    return F.flatten(F.transform(F.get(opened, 0), lambda r: r["pois"]))
+
+
 def _scored(candidates: Column, lat: Column, lon: Column) -> Column:
     """Candidates as (distance, poi_id) structs."""
     return F.transform(
@@ -172,7 +195,7 @@ def _nearest_k(df: DataFrame, index: PoiIndex, *, lat: str, lon: str, out: str,
 
     The lookup key of a level is NULL for rows already settled, so they match
     nothing there and carry no further candidates; only the rare rows left
-    after every grid level are paired with the full list.
+    after every grid level search the full list.
     """
     columns = df.columns
     la, lo = F.col(lat), F.col(lon)
@@ -187,6 +210,10 @@ def _nearest_k(df: DataFrame, index: PoiIndex, *, lat: str, lon: str, out: str,
         table = cells.withColumnsRenamed({"cell_i": i_col, "cell_j": j_col, "candidates": c_col})
         if index.broadcast_cells:
             table = F.broadcast(table)
+        else:
+            # Rows without a cell match nothing; the second key spreads them over all tasks.
+            spread = (F.rand(n) * 1e9).cast("long")
+            current = current.withColumn(j_col, F.when(F.col(i_col).isNull(), spread).otherwise(F.col(j_col)))
         current = current.join(table, on=[i_col, j_col], how="left").drop(i_col, j_col)
         current = current.withColumn(s_col, _summary(_scored(F.col(c_col), la, lo), k)).drop(c_col)
         # The k-th best candidate (or the best, for ties) is nearer than the
@@ -196,12 +223,11 @@ def _nearest_k(df: DataFrame, index: PoiIndex, *, lat: str, lon: str, out: str,
         pending = pending & ~F.col(ok_col)
         summaries.append(s_col)
         settled_cols.append(ok_col)
-    if not index.small:
-        return _resolve_far_rows(current, summaries, settled_cols, pending, index, columns, lat, lon, out, k)
-    everything = index.everything.withColumn("_all_key", F.lit(0))
+    # One row, as long as the list of POIs, for the rows still pending.
     current = current.withColumn("_all_key", F.when(pending, F.lit(0)))
-    current = current.join(F.broadcast(everything), on="_all_key", how="left")
-    fallback = _hits(_summary(_scored(F.col("all_pois"), la, lo), k), k)
+    current = current.join(F.broadcast(index.rectangles.withColumn("_all_key", F.lit(0))), on="_all_key", how="left")
+    candidates = _within_reach(F.col("rectangles"), la, lo, k or 1)
+    fallback = _hits(_summary(_scored(candidates, la, lo), k), k)
     best = F.when(la.isNull() | lo.isNull(), F.lit(None))
     for s_col, ok_col in zip(summaries, settled_cols):
         best = best.when(F.col(ok_col), _hits(F.col(s_col), k))
@@ -209,52 +235,6 @@ def _nearest_k(df: DataFrame, index: PoiIndex, *, lat: str, lon: str, out: str,
     return current.select(*[F.col(c) for c in columns], best.alias(out))
 
 
-def _resolve_far_rows(current, summaries, settled_cols, pending, index, columns, lat, lon, out, k):
-    """Large POI lists: settle the rows the grid could not by an exhaustive pass.
-
-    The grid result is materialised (reliable checkpoint); the distinct
-    locations still open are counted, broadcast, and paired with every POI as
-    the POI table streams past; per location the best distances come from
-    grouped minima, never from collecting all POIs into one group.
-    """
-    la, lo = F.col(lat), F.col(lon)
-    grid_best = F.when(la.isNull() | lo.isNull(), F.lit(None))
-    for s_col, ok_col in zip(summaries, settled_cols):
-        grid_best = grid_best.when(F.col(ok_col), _hits(F.col(s_col), k))
-    shared_dir(current.sparkSession)
-    graded = current.select(*[F.col(c) for c in columns], grid_best.alias(out), pending.alias("_open")).checkpoint()
-    far = graded.where("_open").select(F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).distinct()
-    far_count = far.count()
-    if far_count > MAX_BROADCAST_ROWS:
-        raise ValueError(f"{far_count} locations are far from every grid cell of POIs; widen the grid levels")
-    if far_count == 0:
-        return graded.drop("_open")
-    pairs = index.pois.join(F.broadcast(far), how="cross").select(
-        "_lat", "_lon", F.struct(
-            planar_distance(F.col("_lat"), F.col("_lon"), F.col("latitude"), F.col("longitude")).alias("distance"),
-            F.col("poi_id").alias("poi_id"),
-        ).alias("hit"),
-    )
-    if k is None:
-        best = pairs.groupBy("_lat", "_lon").agg(F.min("hit.distance").alias("_best"))
-        ties = pairs.join(best, on=["_lat", "_lon"]).where(F.col("hit.distance") == F.col("_best"))
-        found = ties.groupBy("_lat", "_lon").agg(F.array_sort(F.collect_list("hit")).alias("_found"))
-    else:
-        found = None
-        remaining = pairs
-        for rank in range(k):
-            top = remaining.groupBy("_lat", "_lon").agg(F.min("hit").alias(f"_h{rank}"))
-            found = top if found is None else found.join(top, on=["_lat", "_lon"], how="left")
-            remaining = remaining.join(top, on=["_lat", "_lon"]).where(F.col("hit") != F.col(f"_h{rank}")).drop(f"_h{rank}")
-        found = found.select("_lat", "_lon", F.filter(F.array(*[F.col(f"_h{r}") for r in range(k)]), lambda h: h.isNotNull()).alias("_found"))
-    settled = graded.where(~F.col("_open")).drop("_open")
-    opened = graded.where("_open").join(
-        F.broadcast(found), (F.col(lat) == F.col("_lat")) & (F.col(lon) == F.col("_lon")), how="left"
-    )
-    opened = opened.select(*[F.col(c) for c in columns], F.coalesce(F.col("_found"), F.array().cast(f"array<{_HIT}>")).alias(out))
-    return settled.unionByName(opened)
-
-
 def label_nearest(requests: DataFrame, index: PoiIndex, *, ties: str = "all") -> DataFrame:
     """Requests with ``poi_id`` and ``distance`` of their nearest POI.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -184,24 +185,21 @@ def test_only_paths_over_the_required_tasks_are_expanded(spark):
     assert [(r.question_id, r.path) for r in orderings.possible_blocks(blocks, required).collect()] == [(1, [1, 3])]
 
 
-def test_large_list_mode_gives_the_same_answers(spark):
-    import os
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_far_and_near_places_find_their_nearest_pois(spark, broadcast):
+    """Near, far and enormous coordinates, two POIs at one distance, and more neighbours asked for than a rectangle holds."""
+    pois = [("A", 0.0, 0.0), ("B", 0.0, 0.4), ("C", 30.0, 0.0), ("D", -30.0, 0.0), ("E", 30.0, 0.0), ("F", 1e14, 5.0)]
+    places = [(0.0, 0.01), (0.0, 0.2), (0.0, -90.0), (60.0, 0.0), (-900.0, 3.0), (15.0, 0.0), (9e13, 0.0), (12.5, -7.5)]
+    index = replace(nearest.build_index(_pois(spark, pois)), broadcast_cells=broadcast)
+    located = spark.createDataFrame([*places, (None, 1.0)], "latitude double, longitude double")
 
-    from tests.conftest import data_root
-    from lodestar.plans import geo
+    def ranked(place):
+        return sorted((math.sqrt((place[0] - la) ** 2 + (place[1] - lo) ** 2), name) for name, la, lo in pois)
 
-    root = os.path.join(data_root(), "odd")
-    cleaned = geo.cleaned_requests(spark, root)
-    pois = geo.unique_pois(spark, root)
-    small = nearest.build_index(pois)
-    large = nearest.build_index(pois, max_fallback_pois=0)
-    assert small.small and not large.small
+    def found(df):
+        return {(r.latitude, r.longitude): r.nearest and [tuple(hit) for hit in r.nearest] for r in df.collect()}
 
-    def rows(df):
-        return Counter(tuple(r) for r in df.collect())
-
-    for ties in ("all", "first"):
-        assert rows(nearest.label_nearest(cleaned, large, ties=ties)) == rows(nearest.label_nearest(cleaned, small, ties=ties))
-    locations = cleaned.select("latitude", "longitude").distinct()
-    flat = lambda df: Counter((r.latitude, r.longitude, tuple(tuple(h) for h in (r.nearest or []))) for r in df.collect())
-    assert flat(nearest.nearest_k(locations, large, 3)) == flat(nearest.nearest_k(locations, small, 3))
+    ties = {place: [hit for hit in ranked(place) if hit[0] == ranked(place)[0][0]] for place in places}
+    assert found(nearest.nearest_ties(located, index)) == ties | {(None, 1.0): None}
+    for k in (1, 3, 10):
+        assert found(nearest.nearest_k(located, index, k)) == {p: ranked(p)[:k] for p in places} | {(None, 1.0): None}
