@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lodestar.operators import dedup, nearest, stats
+from lodestar.operators import dedup, nearest
 from lodestar.plans import incremental, storage
 from lodestar.sources.requests import RAW_REQUEST_SCHEMA, parse_requests, quarantine_requests
 
 LATENESS = "6 hours"
 WINDOW = "1 hour"
+WINDOW_COUNTS_SCHEMA = "poi_id string, window_start timestamp, request_count long"
 
 
 def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -85,9 +86,8 @@ def dedup_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_window_counts(raw_stream: DataFrame, index: nearest.PoiIndex, out_dir: str, **run) -> StreamingQuery:
     """Hourly counts per nearest POI (smallest id on ties) by event time.
 
-    Update mode: each batch writes the windows it changed, with their running
-    counts; windows older than the watermark are final and leave the state,
-    and rows arriving behind the watermark are dropped.
+    A window is appended once, when the watermark has passed it and its count is
+    final. Rows arriving behind the watermark are dropped.
     """
     parsed = parse_requests(raw_stream).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     labelled = nearest.label_nearest(parsed, index, ties="first").where(F.col("poi_id").isNotNull())
@@ -98,17 +98,19 @@ def start_window_counts(raw_stream: DataFrame, index: nearest.PoiIndex, out_dir:
         .select("poi_id", F.col("window.start").alias("window_start"), "request_count")
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/updates", batch_id))
-
-    return _run(counts.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/_checkpoint", **run)
+    writer = counts.writeStream.format("parquet").option("path", f"{out_dir}/final").outputMode("append")
+    return _run(writer, f"{out_dir}/_checkpoint", **run)
 
 
 def window_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest count of every (POI, window) written so far."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    latest = updates.groupBy("poi_id", "window_start").agg(F.max_by("request_count", "batch").alias("request_count"))
-    return latest.select("poi_id", "window_start", F.col("request_count").cast("long").alias("request_count"))
+    """Final windows, and those still open with their counts so far.
+
+    Open windows are read from the state of the query's last finished batch.
+    """
+    final = spark.read.schema(WINDOW_COUNTS_SCHEMA).parquet(f"{out_dir}/final")
+    state = spark.read.format("statestore").load(f"{out_dir}/_checkpoint")
+    still_open = state.select("key.poi_id", F.col("key.window.start").alias("window_start"), F.col("value.count").alias("request_count"))
+    return final.unionByName(still_open)
 
 
 # ---- labelled table kept current ------------------------------------------------------
@@ -139,26 +141,25 @@ def labelled_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_poi_stats(raw_stream: DataFrame, index: nearest.PoiIndex, out_dir: str, **run) -> StreamingQuery:
     """Per-POI statistics of the cleaned, labelled stream, without windows.
 
-    Cleaning keeps every content key in state (no key is ever dropped for
-    lateness); the statistics are a complete-mode aggregate of at most one
-    row per POI, rewritten by each batch.
+    Each batch is merged into a cleaned table, and the distance moments of the
+    days it touched are worked out anew, so nothing is held in stream state and
+    no row is dropped for lateness.
     """
-    parsed = parse_requests(raw_stream)
-    unique = parsed.dropDuplicates(list(dedup.CONTENT_KEY))
-    labelled = nearest.label_nearest(unique, index)
-    summary = stats.poi_stats(labelled)
+    spark = raw_stream.sparkSession
+
+    def moments(rows: DataFrame) -> DataFrame:
+        return incremental.poi_moments(nearest.label_nearest(rows, index), by=("day",))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/stats", batch_id))
+        derived = (f"{out_dir}/moments", moments)
+        incremental.merge_request_batch(spark, f"{out_dir}/cleaned", batch, f"{batch_id:012d}", derived=derived)
 
-    return _run(summary.writeStream.outputMode("complete").foreachBatch(write), f"{out_dir}/_checkpoint", **run)
+    return _run(raw_stream.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint", **run)
 
 
 def poi_stats_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The statistics written by the latest batch."""
-    written = spark.read.parquet(f"{out_dir}/stats")
-    last = written.agg(F.max("batch").alias("batch"))
-    return written.join(last, on="batch", how="left_semi").drop("batch")
+    """Statistics over all batches written so far."""
+    return incremental.stats_from_moments(spark.read.parquet(f"{out_dir}/moments"))
 
 
 __all__ = [
