@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 Save = Callable[[DataFrame, str], DataFrame]
 
+# Over how many keys the tasks of one label are spread when components are joined.
+LABEL_COPIES = 16
+
 
 def checkpoint_save(df: DataFrame, name: str) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint (survives executor loss)."""
@@ -158,6 +161,25 @@ def ancestors(edges: DataFrame, *, save: Save = checkpoint_save) -> DataFrame:
     return known.select("task_id", "ancestor_id", F.col("hops").cast("int").alias("hops"))
 
 
+def cyclic_core(edges: DataFrame, *, save: Save = checkpoint_save) -> DataFrame:
+    """Edges left once tasks without a prerequisite or a successor are removed again and again.
+
+    Every cycle stays whole, and so does what lies between two cycles.
+    """
+    core = save(edges.select("src", "dst"), "core_0")
+    count, rounds = core.count(), 0
+    while True:
+        rounds += 1
+        follows = core.select(F.col("dst").alias("src")).distinct()
+        precedes = core.select(F.col("src").alias("dst")).distinct()
+        inner = core.join(follows, on="src", how="left_semi").join(precedes, on="dst", how="left_semi")
+        core = save(inner.select("src", "dst"), f"core_{rounds}")
+        left = core.count()
+        if left == count:
+            return core
+        count = left
+
+
 def cycle_groups(closure: DataFrame) -> DataFrame:
     """Tasks on a directed cycle and the smallest id of their strongly connected group."""
     on_cycle = closure.where(F.col("task_id") == F.col("ancestor_id")).select("task_id")
@@ -227,10 +249,15 @@ def weak_components(tasks: DataFrame, edges: DataFrame, *, save: Save = checkpoi
         from_neighbours = undirected.join(labels, undirected["src"] == labels["task_id"]).select(
             F.col("dst").alias("task_id"), "label"
         )
-        hop = labels.select(F.col("task_id").alias("label"), F.col("label").alias("jump"))
-        jumped = labels.join(hop, on="label", how="left").select(
-            "task_id", F.coalesce(F.col("jump"), F.col("label")).alias("label")
-        )
+        # Each label in use is looked up once. One label can be that of nearly all
+        # tasks, so its row is copied and the tasks are dealt over the copies.
+        used = labels.select("label").distinct()
+        hop = labels.where(F.col("label") < F.col("task_id")).select(
+            F.col("task_id").alias("label"), F.col("label").alias("jump")
+        ).join(used, on="label", how="left_semi")
+        hop = hop.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(LABEL_COPIES - 1))))
+        dealt = labels.withColumn("copy", F.pmod(F.hash("task_id"), F.lit(LABEL_COPIES)))
+        jumped = dealt.join(hop, on=["label", "copy"]).select("task_id", F.col("jump").alias("label"))
         proposals = labels.unionByName(from_neighbours).unionByName(jumped)
         updated = proposals.groupBy("task_id").agg(F.min("label").alias("label"))
         updated = updated.join(tasks.select("task_id"), on="task_id", how="left_semi")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lodestar.sources.tasks import parse_relation
 
+BLOCK_ROWS = 100_000
+
 
 def relation_problems(lines: DataFrame, tasks: DataFrame) -> DataFrame:
     """Every relation line that does not become a clean edge, with the first reason.
@@ -41,9 +43,12 @@ def relation_problems(lines: DataFrame, tasks: DataFrame) -> DataFrame:
         "dst",
         (F.col("n") - F.when(F.col("relation") == F.col("kept"), 1).otherwise(0)).alias("n"),
     )
-    repeated = repeats.where(F.col("n") > 0).select(
-        "relation", "src", "dst", F.explode(F.array_repeat(F.lit("repeated"), F.col("n").cast("int"))).alias("reason")
-    )
+    # Copies are written in blocks, so a line repeated very often is many tasks' work.
+    blocks = repeats.where(F.col("n") > 0).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.expr(f"(n - 1) div {BLOCK_ROWS}")))
+    ).repartition("relation", "block")
+    copies = F.least(F.col("n") - F.col("block") * BLOCK_ROWS, F.lit(BLOCK_ROWS)).cast("int")
+    repeated = blocks.select("relation", "src", "dst", F.explode(F.array_repeat(F.lit("repeated"), copies)).alias("reason"))
     return malformed.unionByName(bad).unionByName(repeated)
 
 

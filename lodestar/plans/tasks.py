@@ -134,7 +134,7 @@ def task_ancestors(spark: SparkSession, root: str) -> DataFrame:
 
 def cycle_tasks(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)
-    return graph.cycle_groups(graph.ancestors(clean_graph(spark, root)))
+    return graph.cycle_groups(graph.ancestors(graph.cyclic_core(clean_graph(spark, root))))
 
 
 def task_levels(spark: SparkSession, root: str) -> DataFrame:

@@ -82,19 +82,21 @@ def scan_questions(questions: DataFrame) -> DataFrame:
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, line`` over text files: files by path, lines in file order, from 0.
 
-    Each file is read whole and split into lines; each file's first number is the
-    line count of the files before it, from a table with one row per file.
+    Lines are numbered within the block of a file that one task reads, and the
+    blocks by the line counts of those before them.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("_file"), F.col("value").alias("_text")
+    block = ["_file", "_start"]
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_place"),
+        F.col("value").alias("line"),
     )
-    lines = files.select("_file", F.posexplode(F.split(F.col("_text"), "\n")).alias("_pos", "line"))
-    per_file = files.select("_file", F.size(F.split(F.col("_text"), "\n")).alias("_n"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    # One row per input file: a small, listing-bounded side.
-    numbered = lines.join(F.broadcast(offsets), on="_file")
-    return numbered.select((F.col("_offset") + F.col("_pos")).cast("long").alias("line_no"), "line")
+    sizes = lines.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+    before = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*block, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    number = F.col("_offset") + F.col("_place") - F.col("_first")
+    return lines.join(offsets, on=block).select(number.cast("long").alias("line_no"), "line")
 
 
 def read_task_list_text(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from lodestar.functions.time import utc_date
 from lodestar.operators import nearest
 from lodestar.plans import geo, incremental, jobs, tasks
 from lodestar.plans.stages import StageStore
+from lodestar.sources.requests import parse_requests
 from lodestar.sources.tables import table_path
 from lodestar.streaming import requests as streams
 
@@ -151,24 +153,28 @@ def test_stream_dedup_keeps_every_on_time_key_once(spark, root, tmp_dir):
         assert tuple(r) in {row for row, _ in rows_by_key[(r.request_ts, r.latitude, r.longitude)]}
 
 
+def _check_window_counts(table, labelled, late):
+    """Every on-time row is counted, and no row more than once."""
+    rows = table.collect()
+    got = {(r.poi_id, r.window_start): r.request_count for r in rows}
+    assert len(got) == len(rows)
+    on_time, everything = Counter(), Counter()
+    for r, is_late in zip(labelled, late, strict=True):
+        if r.poi_id is not None:
+            key = (r.poi_id, r.request_ts.replace(minute=0, second=0, microsecond=0))
+            everything[key] += 1
+            on_time[key] += not is_late
+    assert got.keys() <= everything.keys()
+    for key, n in on_time.items():
+        assert n <= got.get(key, 0) <= everything[key]
+
+
 def test_stream_window_counts_bounds(spark, root, tmp_dir):
     index = geo.poi_index(spark, root)
     query = streams.start_window_counts(streams.request_stream(spark, table_path(root, "geo_requests")), index, tmp_dir)
     query.awaitTermination()
-    got = {(r.poi_id, r.window_start): r.request_count for r in streams.window_counts_table(spark, tmp_dir).collect()}
-    parsed = geo.parse_requests_query(spark, root)
-    labelled = nearest.label_nearest(parsed, index, ties="first").collect()
-    late = _late_flags(spark, root)
-    on_time, everything = Counter(), Counter()
-    for r, is_late in zip(labelled, late):
-        if r.poi_id is None:
-            continue
-        key = (r.poi_id, r.request_ts.replace(minute=0, second=0, microsecond=0))
-        everything[key] += 1
-        on_time[key] += 0 if is_late else 1
-    for key, n in on_time.items():
-        if n:
-            assert on_time[key] <= got[key] <= everything[key]
+    labelled = nearest.label_nearest(geo.parse_requests_query(spark, root), index, ties="first").collect()
+    _check_window_counts(streams.window_counts_table(spark, tmp_dir), labelled, _late_flags(spark, root))
 
 
 def test_stream_labels_and_stats_equal_batch(spark, root, tmp_dir):
@@ -194,3 +200,46 @@ def test_stateful_streams_restart_without_double_counting(spark, root, tmp_dir):
     streams.start_poi_stats(streams.request_stream(spark, source), index, summary).awaitTermination()
     assert _rows(streams.window_counts_table(spark, counts)) == first_counts
     assert _rows(streams.poi_stats_table(spark, summary)) == first_stats
+
+
+def test_streams_over_several_files_and_a_restart(spark, root, tmp_dir):
+    """Four files read one at a time, with a stop in the middle; the last repeats rows of the first."""
+    rows = pq.read_table(table_path(root, "geo_requests"))
+    step = rows.num_rows // 3 + 1
+    slices = [rows.slice(i * step, step) for i in range(3)] + [rows.slice(0, 200)]
+    source = f"{tmp_dir}/requests"
+    os.mkdir(source)
+    index = geo.poi_index(spark, root)
+    starts = {"counts": streams.start_window_counts, "labels": streams.start_labelling, "stats": streams.start_poi_stats}
+    for n, part in enumerate(slices):
+        pq.write_table(part, f"{source}/part-{n}.parquet")
+        os.utime(f"{source}/part-{n}.parquet", (1_000_000_000 + n, 1_000_000_000 + n))  # files are taken by age
+        if n in (1, 3):
+            for name, start in starts.items():
+                start(streams.request_stream(spark, source, max_files_per_trigger=1), index, f"{tmp_dir}/{name}").awaitTermination()
+    assert _rows(streams.labelled_table(spark, f"{tmp_dir}/labels")) == _rows(geo.label_requests(spark, root))
+
+    got = {r.poi_id: tuple(r)[1:] for r in streams.poi_stats_table(spark, f"{tmp_dir}/stats").collect()}
+    want = {r.poi_id: tuple(r)[1:] for r in geo.poi_stats(spark, root).collect()}
+    assert got.keys() == want.keys()
+    for poi, values in want.items():
+        assert got[poi] == pytest.approx(values, rel=1e-9, abs=1e-9)
+
+    final = spark.read.parquet(f"{tmp_dir}/counts/final").groupBy("poi_id", "window_start").count()
+    assert final.where("count > 1").isEmpty() and not final.isEmpty()
+    labelled = []
+    for n in range(len(slices)):
+        part = parse_requests(spark.read.parquet(f"{source}/part-{n}.parquet"))
+        labelled += nearest.label_nearest(part, index, ties="first").collect()
+    times = np.array([r.request_ts.timestamp() for r in labelled])
+    late = np.maximum.accumulate(times) - times > 6 * 3600
+    _check_window_counts(streams.window_counts_table(spark, f"{tmp_dir}/counts"), labelled, late)
+
+
+def test_a_later_batch_reads_only_its_days(spark, root, tmp_dir):
+    raw = spark.read.parquet(table_path(root, "geo_requests"))
+    incremental.merge_request_batch(spark, tmp_dir, raw, "all")
+    one_day = raw.where(utc_date(F.col("request_ts")) == F.lit("2026-03-09"))
+    plan = incremental._merged_days(spark, tmp_dir, one_day)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [((day" in plan and "2026-03-09" in plan
+    assert os.listdir(f"{tmp_dir}/_staging/all") == []

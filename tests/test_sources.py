@@ -69,6 +69,20 @@ def test_text_files_give_the_same_graph(spark, root, tmp_dir):
     assert sorted(r.list_id for r in numbered.collect()) == list(range(numbered.count()))
 
 
+def test_lines_are_numbered_in_file_order(spark, tmp_dir):
+    for name, text in (("b.txt", "4,5\n\n6"), ("a.txt", "1\n2,3\n"), ("c.txt", "")):
+        with open(f"{tmp_dir}/{name}", "w") as file:
+            file.write(text)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (usual, "3b"):  # whole files, then several blocks for each
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            lines = sorted(tuple(r) for r in task_sources.read_task_list_text(spark, tmp_dir).collect())
+            assert lines == [(0, "1"), (1, "2,3"), (2, "4,5"), (3, ""), (4, "6")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
 def test_csv_round_trip(spark, root, tmp_dir):
     raw = spark.read.parquet(table_path(root, "poi_list"))
     raw.select(*[F.col(c).alias(f" {c} ") for c in raw.columns]).write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(
