@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -223,7 +224,8 @@ def test_streams_over_several_files_and_a_restart(spark, root, tmp_dir):
     want = {r.poi_id: tuple(r)[1:] for r in geo.poi_stats(spark, root).collect()}
     assert got.keys() == want.keys()
     for poi, values in want.items():
-        assert got[poi] == pytest.approx(values, rel=1e-9, abs=1e-9)
+        for found, value in zip(got[poi], values, strict=True):
+            assert found == value if value is None else found == pytest.approx(value, rel=1e-9, abs=1e-9)
 
     final = spark.read.parquet(f"{tmp_dir}/counts/final").groupBy("poi_id", "window_start").count()
     assert final.where("count > 1").isEmpty() and not final.isEmpty()
@@ -241,5 +243,5 @@ def test_a_later_batch_reads_only_its_days(spark, root, tmp_dir):
     incremental.merge_request_batch(spark, tmp_dir, raw, "all")
     one_day = raw.where(utc_date(F.col("request_ts")) == F.lit("2026-03-09"))
     plan = incremental._merged_days(spark, tmp_dir, one_day)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [((day" in plan and "2026-03-09" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*day[^\]]*2026-03-09", plan)
     assert os.listdir(f"{tmp_dir}/_staging/all") == []
