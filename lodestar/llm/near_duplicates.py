@@ -6,7 +6,8 @@
 2. Documents with equal sets form one class and go on as one representative.
 3. Representatives that share a band key are compared by counting differing
    signature bits, corrected for chance agreement. Each bucket yields links
-   that connect its similar members, never all pairs.
+   that connect its similar members, never all pairs. Buckets too large for one
+   task are cut into parts, and every pair of parts is compared.
 4. The components of those links bound where true links can be. Inside each,
    full sets are compared exactly. Components too large for one task are cut
    into blocks, and every pair of blocks is compared.
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm import textbytes
@@ -34,7 +35,7 @@ CHANCE = 2.0**-BITS  # share of low bits that agree for unequal minima
 # A pair goes on if its estimate is within five standard deviations of the threshold.
 MARGIN_DEVIATIONS = 5
 
-BUCKET_ROWS = 4096  # members of one bucket compared in one task
+BUCKET_ROWS = 4096  # members of one part of a bucket; two parts are compared in one task
 BLOCK_SHINGLES = 2_000_000  # shingles of one component block
 
 _PAIRED = np.uint64(0x5555555555555555)
@@ -126,11 +127,6 @@ def _bucket_links(least: float):
                     pairs = np.array(links)
                     a.append(names[pairs[:, 0]])
                     b.append(names[pairs[:, 1]])
-            # The hub of a part of a large bucket links to the whole bucket's hub.
-            hubs = table.column("hub").to_numpy(zero_copy_only=False)[bounds[:-1]]
-            split = ~np.isnan(hubs.astype(float))
-            a.append(hubs[split].astype(np.int64))
-            b.append(ids[bounds[:-1]][split])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
     return run
@@ -176,6 +172,14 @@ def _exact_links(shingle_size: int, similarity: float):
     return run
 
 
+def _meetings(key: str, own: Column, parts: str) -> Column:
+    """Groups that a row of part ``own`` joins, so that every two of the key's parts meet in one; a single part is a group."""
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1), lambda j: j != own)
+    return F.when(F.col(parts) == 1, F.array(F.xxhash64(key))).otherwise(
+        F.transform(others, lambda j: F.xxhash64(key, F.least(own, j), F.greatest(own, j)))
+    )
+
+
 def near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_size: int = 5, similarity: float = 0.8
 ) -> DataFrame:
@@ -207,18 +211,11 @@ def near_duplicates(
         .select("id", "signature", F.explode("bands").alias("band"))
     )
     members = saved(members, "buckets")
-    shared = members.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("hub")).where("n > 1")
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     buckets = (
         members.join(shared, "band")
         .withColumn("parts", F.ceil(F.col("n") / BUCKET_ROWS))
-        .select(
-            F.when(F.col("parts") == 1, F.col("band"))
-            .otherwise(F.xxhash64("band", F.pmod(F.xxhash64("id"), "parts")))
-            .alias("bucket"),
-            "id",
-            "signature",
-            F.when(F.col("parts") > 1, F.col("hub")).alias("hub"),
-        )
+        .select(F.explode(_meetings("band", F.pmod(F.xxhash64("id"), "parts"), "parts")).alias("bucket"), "id", "signature")
     )
     candidates = components(
         buckets.repartition("bucket")
@@ -227,18 +224,9 @@ def near_duplicates(
     )
     sized = candidates.join(chosen.select(F.col("id").alias("node"), "n_shingles"), "node")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    # Blocks i and j of a component meet in one task; a component of one block is a task's own.
-    own = F.pmod(F.xxhash64("node"), "blocks")
     placed = sized.join(blocks, "component").select(
         F.col("node").alias("id"),
-        F.explode(
-            F.when(F.col("blocks") == 1, F.array(F.xxhash64("component"))).otherwise(
-                F.transform(
-                    F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda j: j != own),
-                    lambda j: F.xxhash64("component", F.least(own, j), F.greatest(own, j)),
-                )
-            )
-        ).alias("block"),
+        F.explode(_meetings("component", F.pmod(F.xxhash64("node"), "blocks"), "blocks")).alias("block"),
     )
     exact = (
         texts.join(placed, "id")

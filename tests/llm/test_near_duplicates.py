@@ -77,3 +77,20 @@ def test_large_groups_are_divided_without_losing_links(spark, monkeypatch, bucke
     df = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.id: r.component for r in near_duplicates(df).collect()}
     assert found == {i: v[1] for i, v in expected(rows, 5, 80).items()} == dict.fromkeys(range(40), 0)
+
+
+def test_copies_meet_in_buckets_full_of_other_texts(spark, monkeypatch):
+    """Two near copies of a passage that stands in far more, less similar texts than a part of a bucket holds."""
+    from lodestar.llm import near_duplicates as module
+
+    monkeypatch.setattr(module, "BUCKET_ROWS", 8)
+    rows, copies = [], []
+    for p in range(20):
+        passage = [f"p{p}w{k}" for k in range(204)]
+        for k in range(150):
+            rows.append((len(rows), " ".join(passage + [f"p{p}t{k}w{i}" for i in range(50)])))
+        copies.append((len(rows), len(rows) + 1))
+        rows += [(i, " ".join([*passage, f"end{i}"])) for i in copies[-1]]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.id: r.component for r in near_duplicates(df, similarity=0.95).collect()}
+    assert found == {i: i for i, _ in rows} | {b: a for a, b in copies}
