@@ -31,8 +31,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of smallest id of every near-duplicate group, and one of exactly repeated rows."""
     found = near_duplicates(docs)
-    gone = found.where(~F.col("kept")).select(F.col("id").alias("doc_id")).distinct()
-    left = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    # An id may stand on several texts, of which only some repeat another document.
+    gone = found.where(~F.col("kept")).select(F.col("id").alias("doc_id"), "text_hash").distinct()
+    left = docs.withColumn("text_hash", F.xxhash64("text")).join(gone, ["doc_id", "text_hash"], "left_anti").select(docs.columns)
     repeated = docs.groupBy("doc_id").count().where("count > 1")
     return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
 

@@ -81,12 +81,13 @@ def _sketches(shingle_size: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, len(sizes)),
+                        batch.column(2).slice(first, len(sizes)),
                         pa.array(sizes, pa.int64()),
                         pa.array(set_ids, pa.binary()),
                         pa.array(signatures, pa.binary()),
                         pa.array(bands, pa.list_(pa.int64())),
                     ],
-                    ["id", "n_shingles", "set_id", "signature", "bands"],
+                    ["id", "text_hash", "n_shingles", "set_id", "signature", "bands"],
                 )
 
     return run
@@ -110,7 +111,7 @@ def lowest_estimate(similarity: float) -> float:
 def _bucket_links(least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "bucket"):
-            ids = table.column("id").to_numpy()
+            ids = table.column("node").to_numpy()
             signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint64).reshape(len(ids), -1)
             sizes = np.diff(bounds)
             heads = np.repeat(bounds[:-1], sizes)
@@ -156,7 +157,7 @@ def _exact_links(shingle_size: int, similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = textbytes.lower_class(WHITE_SPACE)
         for table, bounds in whole_groups(batches, "block"):
-            ids = table.column("id").to_numpy()
+            ids = table.column("node").to_numpy()
             texts = table.column("text").combine_chunks()
             texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
             links = []
@@ -185,63 +186,76 @@ def near_duplicates(
 ) -> DataFrame:
     """Group documents that are linked by shingle sets of at least the given similarity.
 
-    Returns one row per document: ``id``, ``n_shingles``, ``component`` (the
-    smallest id that links lead to) and ``kept`` (whether that is its own id).
-    Null and empty texts have no shingles and stay alone. Rows that repeat an id
-    get the same answer if their texts agree. Rows without an id take no part:
-    their component is null and they are kept.
+    Returns one row per document: ``id``, ``text_hash`` (``xxhash64`` of the
+    text), ``n_shingles``, ``component`` (the smallest id that links lead to) and
+    ``kept`` (whether that is its own id). Null and empty texts have no shingles
+    and stay alone. Rows that repeat an id are judged by their own texts, which
+    ``text_hash`` tells apart. Rows without an id take no part: their component
+    is null and they are kept.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = documents.select(
+        F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_hash")
+    )
     sketches = saved(
         texts.mapInArrow(
             _sketches(shingle_size),
-            "id long, n_shingles long, set_id binary, signature binary, bands array<long>",
+            "id long, text_hash long, n_shingles long, set_id binary, signature binary, bands array<long>",
         ),
         "sketches",
     )
+    # One row per set, with a number of its own, as an id may stand on several texts.
     classes = (
         sketches.where("id is not null and set_id is not null")
         .groupBy("set_id")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"))
+        .agg(F.min(F.struct("id", "text_hash")).alias("first"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"))
+        .select("set_id", "first.*", "copies", "n_shingles", F.monotonically_increasing_id().alias("node"))
     )
     chosen = saved(classes, "classes")
     members = (
-        sketches.join(chosen.select("set_id", "id"), ["set_id", "id"])
-        .dropDuplicates(["set_id", "id"])
-        .select("id", "signature", F.explode("bands").alias("band"))
+        sketches.join(chosen.select("set_id", "id", "text_hash", "node"), ["set_id", "id", "text_hash"])
+        .dropDuplicates(["node"])
+        .select("node", "signature", F.explode("bands").alias("band"))
     )
     members = saved(members, "buckets")
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     buckets = (
         members.join(shared, "band")
         .withColumn("parts", F.ceil(F.col("n") / BUCKET_ROWS))
-        .select(F.explode(_meetings("band", F.pmod(F.xxhash64("id"), "parts"), "parts")).alias("bucket"), "id", "signature")
+        .select(F.explode(_meetings("band", F.pmod(F.xxhash64("node"), "parts"), "parts")).alias("bucket"), "node", "signature")
     )
     candidates = components(
         buckets.repartition("bucket")
-        .sortWithinPartitions("bucket", "id")
+        .sortWithinPartitions("bucket", "node")
         .mapInArrow(_bucket_links(lowest_estimate(similarity)), "a long, b long")
     )
-    sized = candidates.join(chosen.select(F.col("id").alias("node"), "n_shingles"), "node")
+    sized = candidates.join(chosen.select("node", "id", "text_hash", "n_shingles"), "node")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     placed = sized.join(blocks, "component").select(
-        F.col("node").alias("id"),
+        "node",
+        "id",
+        "text_hash",
         F.explode(_meetings("component", F.pmod(F.xxhash64("node"), "blocks"), "blocks")).alias("block"),
     )
     exact = (
-        texts.join(placed, "id")
-        .dropDuplicates(["id", "block"])
+        texts.join(placed, ["id", "text_hash"])
+        .dropDuplicates(["node", "block"])
+        .select("node", "text", "block")
         .repartition("block")
-        .sortWithinPartitions("block", "id")
+        .sortWithinPartitions("block", "node")
         .mapInArrow(_exact_links(shingle_size, similarity), "a long, b long")
     )
-    found = components(exact).select(F.col("node").alias("id"), "component")
+    found = chosen.join(components(exact).withColumnRenamed("component", "root"), "node", "left")
+    smallest = found.where("root is not null").groupBy("root").agg(F.min("id").alias("component"))
     answers = (
-        chosen.join(found, "id", "left")
+        found.join(smallest, "root", "left")
         .where("copies > 1 or component is not null")
         .select("set_id", F.coalesce("component", "id").alias("component"))
     )
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return sketches.join(answers, "set_id", "left").select(
-        "id", "n_shingles", component.alias("component"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")
+        "id",
+        "text_hash",
+        "n_shingles",
+        component.alias("component"),
+        F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
     )

@@ -22,3 +22,12 @@ def test_stages_decide_and_keep_clean_documents(spark, sf001, name):
     assert docs.where("text rlike '[a-z0-9]@[a-z0-9]+[.]example'").isEmpty()
     pieces = corpus_pipeline.pack(spark, docs, folder)
     assert pieces.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_a_repeated_id_loses_only_the_text_that_is_a_copy(spark):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(3, first), (5, first + " more"), (5, second), (7, third), (7, second + " more"), (7, third), (None, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert {tuple(r) for r in left.collect()} == {(3, first), (5, second), (7, third), (None, first)}
+    assert left.count() == 4
