@@ -21,8 +21,7 @@ from lodestar.llm.tokens import encode, take_runs
 BLOCK_IDS = 1 << 20
 FIRST_RULE = 49_408  # ids below this are token ids; all symbols fit 16 bits
 MAX_RULES = (1 << 16) - FIRST_RULE
-ROUNDS = 8
-RULES_PER_ROUND = MAX_RULES // ROUNDS
+RULES_PER_ROUND = MAX_RULES // 8
 LEAST_COUNT = 16  # occurrences that make a pair worth a rule
 
 BLOCK = (
@@ -37,9 +36,7 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     sizes = np.ones(1 << 16, np.uint32)
     rules = [np.zeros((0, 2), np.uint32)]
     following = FIRST_RULE
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1 and following < 1 << 16:
         pairs = (symbols[:-1] << np.uint32(16)) | symbols[1:]
         ordered = np.sort(pairs)
         begin = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
@@ -47,8 +44,9 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         chosen = np.flatnonzero(counts >= LEAST_COUNT)
         if not len(chosen):
             break
-        if len(chosen) > RULES_PER_ROUND:
-            chosen = np.sort(chosen[np.argsort(-counts[chosen], kind="stable")[:RULES_PER_ROUND]])
+        room = min(RULES_PER_ROUND, (1 << 16) - following)
+        if len(chosen) > room:
+            chosen = np.sort(chosen[np.argsort(-counts[chosen], kind="stable")[:room]])
         wanted = ordered[begin[chosen]]
         made = np.stack([wanted >> np.uint32(16), wanted & np.uint32(0xFFFF)], axis=1)
         # Most places fall away by either half of the pair alone.

@@ -52,6 +52,14 @@ def test_grammar_decodes_any_range(n, kinds):
             assert grammar.ids(a, b).tolist() == ids[a:b].tolist()
 
 
+def test_a_long_repeated_passage_becomes_few_symbols():
+    passage = np.random.default_rng(1).integers(0, 40_000, 3000).astype(np.uint16)
+    ids = np.tile(passage, 64)
+    symbols, rules, sizes = grammar_store.compress(ids)
+    assert len(symbols) < 64
+    assert grammar_store.Grammar(symbols, rules, sizes).ids(0, len(ids)).tolist() == ids.tolist()
+
+
 def test_store_returns_every_document(spark, sf001, odd):
     for folder in (sf001, odd):
         want, start = [], 0
