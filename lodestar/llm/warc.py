@@ -3,7 +3,8 @@
 The writer emits plain WARC 1.1 records through Spark's text writer. The reader
 takes plain and gzip archives. When a record fails its checks, it looks for the
 next gzip member or version line that holds a valid record, goes on from there,
-and reports the bytes between as a quarantined gap.
+and reports the bytes between as a quarantined gap. A damaged gzip member gives
+the valid records among the bytes that it still decompresses to.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pandas as pd
 import pyarrow as pa
@@ -155,6 +157,66 @@ def _member(data: bytes, start: int) -> tuple[list[dict], int]:
     return entries, len(data) - len(stream.unused_data)
 
 
+PIECE = 64  # compressed bytes taken at once from a damaged member; too few to hold a whole record
+
+
+def _inflated(data: bytes, start: int) -> tuple[bytes, int | None]:
+    """All that the gzip member at ``start`` still decompresses to, and the place after it if it is whole."""
+    stream, parts, at = zlib.decompressobj(31), [], start
+    try:
+        while at < len(data) and not stream.eof:
+            parts.append(stream.decompress(data[at : at + PIECE]))
+            at += PIECE
+    except zlib.error:
+        # The failed call gave nothing; byte by byte, all before the fault comes out.
+        stream = zlib.decompressobj(31)
+        stream.decompress(data[start:at])
+        with suppress(zlib.error):
+            for k in range(at, at + PIECE):
+                parts.append(stream.decompress(data[k : k + 1]))
+        return b"".join(parts), None
+    return b"".join(parts), min(at, len(data)) - len(stream.unused_data) if stream.eof else None
+
+
+def _place_of(data: bytes, start: int, wanted: int) -> int:
+    """Start of the piece that brings the member's decompressed bytes to ``wanted``."""
+    stream, made, at = zlib.decompressobj(31), 0, start
+    while at + PIECE < len(data):
+        with suppress(zlib.error):
+            made += len(stream.decompress(data[at : at + PIECE]))
+            if made < wanted:
+                at += PIECE
+                continue
+        break
+    return at
+
+
+def _salvaged_member(data: bytes, start: int, problem: str) -> tuple[list[dict], int, bool]:
+    """Valid records and gaps of a damaged gzip member, the place after them, and whether the member ends there.
+
+    Places inside a member are those of the member. If its own bytes are damaged,
+    its records carry the problem, as only their digests vouch for them.
+    """
+    inner, after = _inflated(data, start)
+    found = list(salvage(inner))
+    whole = after is not None
+    while found and found[-1]["kind"] == "gap" and not whole:
+        found.pop()
+    if all(entry["kind"] == "gap" for entry in found):
+        return [], start, False
+    if not whole:
+        after = _place_of(data, start, found[-1]["start"] + found[-1]["bytes"])
+    entries = []
+    for entry in found:
+        if entry["kind"] == "gap":
+            inside = f"decompressed bytes {entry['start']} to {entry['start'] + entry['bytes']}: {entry['problem']}"
+            entry = entry | {"problem": inside}
+        elif not whole:
+            entry = entry | {"problem": problem}
+        entries.append(entry | {"start": start, "bytes": after - start})
+    return entries, after, whole
+
+
 _CANDIDATE = re.compile(rb"\x1f\x8b\x08|WARC/\d")
 
 
@@ -169,9 +231,18 @@ def salvage(data: bytes) -> Iterator[dict]:
                 entry, after = _record(data, at)
                 entries = [entry]
         except ValueError as error:
+            packed = data.startswith(b"\x1f\x8b", at)
+            entries, after, whole = _salvaged_member(data, at, str(error)) if packed else ([], at, False)
+            if entries and gap is not None:
+                yield {"kind": "gap", "start": gap, "bytes": at - gap, "problem": problem}
+                gap = None
+            yield from entries
+            if whole:
+                at = after
+                continue
             if gap is None:
-                gap, problem = at, str(error)
-            following = _CANDIDATE.search(data, at + 1)
+                gap, problem = after, str(error)
+            following = _CANDIDATE.search(data, max(after, at + 1))
             at = following.start() if following else len(data)
             continue
         if gap is not None:

@@ -53,3 +53,20 @@ def test_damage_costs_only_the_records_it_touches(packed):
         at += e["bytes"]
     assert at == len(data)
     assert list(salvage(b"")) == []
+
+
+def test_a_damaged_member_gives_its_other_records():
+    """Archives compressed in one go, damaged here on purpose."""
+    bodies = [hashlib.sha512(bytes([i])).hexdigest().encode() * 3 for i in range(6)]
+    records = [record(f"r{i}", body) for i, body in enumerate(bodies)]
+    names = lambda data: [e["record_id"] if e["kind"] != "gap" else None for e in salvage(data)]
+    last = gzip.compress(record("last", b"end"))
+    one_bad = [*records[:2], records[2].replace(bodies[2][:9], b"?" * 9, 1), *records[3:]]
+    assert names(gzip.compress(b"".join(one_bad)) + last) == ["r0", "r1", None, "r3", "r4", "r5", "last"]
+    packed = gzip.compress(b"".join(records))
+    wrong_sum = packed[:-8] + bytes(4) + packed[-4:]
+    assert names(wrong_sum + last) == ["r0", "r1", "r2", "r3", "r4", "r5", None, "last"]
+    for data in (packed[: len(packed) * 2 // 3], packed[: len(packed) * 2 // 3] + last):
+        found = names(data)
+        cut = found.index(None)
+        assert cut >= 2 and found == [f"r{i}" for i in range(cut)] + [None] + ["last"] * data.endswith(last)
