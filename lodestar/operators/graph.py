@@ -268,3 +268,122 @@ def weak_components(tasks: DataFrame, edges: DataFrame, *, save: Save = checkpoi
         if changed.isEmpty():
             break
     return labels.select("task_id", F.col("label").alias("component_id"))
+
+
+def simple_paths(edges: DataFrame, questions: DataFrame, *, save: Save = checkpoint_save) -> DataFrame:
+    """Every path from start to goal that visits no task twice: ``question_id, hops, path``.
+
+    Paths grow by one edge a round, and only along edges from whose end the goal
+    can still be reached. Outside of cycles every path that is begun is therefore
+    an answer. A path may use no task twice, so cycles cannot make it endless.
+    """
+    edges = save(edges.select("src", "dst"), "edges")
+    questions = save(questions.select("question_id", "start_id", "goal_id"), "questions")
+    backwards = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    goals = questions.select(F.col("question_id").alias("group"), F.col("goal_id").alias("node"))
+    useful = bfs_layers(backwards, goals, save=save).select("group", F.col("node").alias("dst"))
+    useful = save(useful.join(edges, "dst").select("group", "src", "dst"), "useful_edges")
+    begun = questions.select(
+        F.col("question_id").alias("group"), "goal_id", F.col("start_id").alias("src"), F.array("start_id").alias("path")
+    )
+    growing = save(begun, "paths_0")
+    finished = growing.where(F.col("src") == F.col("goal_id"))
+    hops = 0
+    while not growing.isEmpty():
+        hops += 1
+        longer = growing.where(F.col("src") != F.col("goal_id")).join(useful, ["group", "src"])
+        longer = longer.where(~F.array_contains("path", F.col("dst")))
+        longer = longer.select("group", "goal_id", F.col("dst").alias("src"), F.concat("path", F.array("dst")).alias("path"))
+        growing = save(longer, f"paths_{hops}")
+        finished = finished.unionByName(growing.where(F.col("src") == F.col("goal_id")))
+    return finished.select(F.col("group").alias("question_id"), (F.size("path") - 1).alias("hops"), "path")
+
+
+def longest_chains(
+    nodes: DataFrame, edges: DataFrame, by: Sequence[str] = (), *, save: Save = checkpoint_save
+) -> DataFrame:
+    """``*by, task_id, chain``: the longest prerequisite chain that ends at each node.
+
+    ``nodes``: ``*by, task_id, level`` as ``dependency_levels`` gives them. The
+    longest chain to a node comes from a prerequisite one level below it. Of
+    equally long chains the one with the smaller id at the first difference wins,
+    which is the smallest array. Nodes without a level have no chain.
+    """
+    keys = [*by]
+    nodes = save(nodes.where("level is not null").select(*keys, "task_id", "level"), "chain_nodes")
+    above = nodes.select(*keys, F.col("task_id").alias("dst"), "level")
+    below = nodes.select(*keys, F.col("task_id").alias("src"), F.col("level").alias("src_level"))
+    steps = edges.join(above, [*keys, "dst"]).join(below, [*keys, "src"]).where("level = src_level + 1")
+    steps = save(steps.select(*keys, "src", "dst", "level"), "chain_steps")
+    frontier = nodes.where("level = 0").select(*keys, "task_id", F.array("task_id").alias("chain"))
+    found, level = frontier, 0
+    while not frontier.isEmpty():
+        level += 1
+        longer = frontier.withColumnRenamed("task_id", "src").join(steps.where(F.col("level") == level), [*keys, "src"])
+        best = longer.groupBy(*keys, F.col("dst").alias("task_id")).agg(F.min("chain").alias("chain"))
+        frontier = save(best.withColumn("chain", F.concat("chain", F.array("task_id"))), f"chains_{level}")
+        found = found.unionByName(frontier)
+    return found
+
+
+def _acyclic_order(edges: DataFrame, save: Save) -> DataFrame:
+    """``task_id, rank, cycle_id``: ranks that rise along every edge outside of a cycle.
+
+    Tasks on one cycle share its id and a rank. Only what lies on or behind a
+    cycle is looked at twice.
+    """
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("task_id")).distinct()
+    levels = save(dependency_levels(ends, edges, save=save), "levels")
+    free = levels.where("level is not null").select("task_id", F.col("level").alias("rank"), F.lit(None).cast("long").alias("cycle_id"))
+    stuck = levels.where("level is null").select("task_id")
+    if stuck.isEmpty():
+        return free
+    rest = edges.join(stuck.select(F.col("task_id").alias("src")), "src", "left_semi")
+    cycles = save(cycle_groups(ancestors(cyclic_core(rest, save=save), save=save)), "cycles")
+    member = stuck.join(cycles, "task_id", "left").select(
+        "task_id", "cycle_id", F.coalesce("cycle_id", "task_id").alias("unit")
+    )
+    member = save(member, "units")
+    unit = {end: member.select(F.col("task_id").alias(end), F.col("unit").alias(f"{end}_unit")) for end in ("src", "dst")}
+    between = rest.join(unit["src"], "src").join(unit["dst"], "dst").where("src_unit != dst_unit")
+    between = between.select(F.col("src_unit").alias("src"), F.col("dst_unit").alias("dst")).distinct()
+    later = dependency_levels(member.select(F.col("unit").alias("task_id")).distinct(), between, save=save)
+    top = free.agg(F.max("rank")).first()[0]
+    later = later.select(F.col("task_id").alias("unit"), (F.col("level") + (0 if top is None else top + 1)).alias("rank"))
+    return free.unionByName(member.join(later, "unit").select("task_id", "rank", "cycle_id"))
+
+
+def without_implied_edges(edges: DataFrame, *, save: Save = checkpoint_save) -> DataFrame:
+    """Edges that no longer path replaces; edges with an end on a cycle are all kept.
+
+    An edge a -> b is implied if b can also be reached from a by more steps. Every
+    task in between ranks above a, so the search runs backwards from b and stops
+    below the lowest-ranking prerequisite still in question. It never builds the
+    closure of the graph: a task with one prerequisite is not searched at all.
+    """
+    edges = save(edges.select("src", "dst"), "edges")
+    order = save(_acyclic_order(edges, save), "order")
+    rank = {end: order.select(F.col("task_id").alias(end), F.col("rank").alias(f"{end}_rank"), F.col("cycle_id").alias(f"{end}_cycle")) for end in ("src", "dst")}
+    ranked = save(edges.join(rank["src"], "src").join(rank["dst"], "dst"), "ranked_edges")
+    # Only an edge that skips a rank can have a longer path beside it.
+    open_edges = save(
+        ranked.where("src_cycle is null and dst_cycle is null and dst_rank > src_rank + 1").select("src", "dst", "src_rank"), "open_0"
+    )
+    implied = open_edges.select("src", "dst").limit(0)
+    floor = open_edges.groupBy("dst").agg(F.min("src_rank").alias("floor"))
+    steps = ranked.select(F.col("dst").alias("node"), F.col("src").alias("next"), F.col("src_rank").alias("next_rank"))
+    # ``dst``: the task a search began at; ``node``: a task that must precede it.
+    seen = ranked.join(floor, "dst").where("src_rank > floor").select("dst", F.col("src").alias("node"))
+    frontier = seen = save(seen, "before_1")
+    hops = 1
+    while not frontier.isEmpty():
+        hops += 1
+        reached = frontier.join(steps, "node").join(floor, "dst").where("next_rank >= floor")
+        reached = save(reached.select("dst", F.col("next").alias("node"), "next_rank", "floor").distinct(), f"reached_{hops}")
+        hits = reached.select("dst", F.col("node").alias("src")).join(open_edges, ["src", "dst"], "left_semi")
+        implied = implied.unionByName(hits.select("src", "dst"))
+        # Tasks at the floor have been checked; nothing below them can matter.
+        fresh = reached.where("next_rank > floor").select("dst", "node").join(seen, ["dst", "node"], "left_anti")
+        frontier = save(fresh, f"before_{hops}")
+        seen = seen.unionByName(frontier)
+    return edges.join(implied.distinct(), ["src", "dst"], "left_anti")

@@ -211,8 +211,9 @@ def _nearest_k(df: DataFrame, index: PoiIndex, *, lat: str, lon: str, out: str,
         if index.broadcast_cells:
             table = F.broadcast(table)
         else:
-            # Rows without a cell match nothing; the second key spreads them over all tasks.
-            spread = (F.rand(n) * 1e9).cast("long")
+            # Rows without a cell match nothing; the second key spreads them over all
+            # tasks by their own values, so a task that runs again sends them the same way.
+            spread = F.xxhash64(*columns)
             current = current.withColumn(j_col, F.when(F.col(i_col).isNull(), spread).otherwise(F.col(j_col)))
         current = current.join(table, on=[i_col, j_col], how="left").drop(i_col, j_col)
         current = current.withColumn(s_col, _summary(_scored(F.col(c_col), la, lo), k)).drop(c_col)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.operators import arrival, clusters, dedup, geo_reports, nearest, stats
+from lodestar.operators import activity, arrival, catchments, clusters, dedup, geo_reports, nearest, stats
 from lodestar.sources.pois import parse_pois, read_raw_pois
 from lodestar.sources.requests import parse_requests, quarantine_requests, read_raw_requests
 from lodestar.sources.tables import table_path
@@ -255,3 +255,27 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 def request_clusters(spark: SparkSession, root: str, k: int = 24) -> DataFrame:
     located = dedup.dedup_geo_time(parsed_requests(spark, root))
     return clusters.request_clusters(located, poi_index(spark, root), k=k)
+
+
+# ---- activity and catchments ----------------------------------------------------------
+
+def request_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return activity.request_sessions(dedup_geo_time(spark, root))
+
+
+def overused_locations(spark: SparkSession, root: str) -> DataFrame:
+    return activity.overused_locations(dedup_geo_time(spark, root))
+
+
+def private_heat_map(spark: SparkSession, root: str) -> DataFrame:
+    return activity.private_heat_map(dedup_geo_time(spark, root))
+
+
+def poi_closure_impact(spark: SparkSession, root: str) -> DataFrame:
+    return catchments.closure_impact(cleaned_requests(spark, root), unique_pois(spark, root))
+
+
+def poi_catchment_overlap(spark: SparkSession, root: str) -> DataFrame:
+    labelled, poi_count = labelled_requests(spark, root)
+    inliers = stats.inlier_requests(labelled, stats.outlier_thresholds(stats.poi_stats(labelled)), row_bound=poi_count)
+    return catchments.catchment_overlap(inliers, unique_pois(spark, root))

@@ -275,3 +275,91 @@ POI_SHARE_BY_CITY_SQL = _with(*_LABEL_CHAIN) + f""",
 c AS (SELECT poi_id, {_place('city')} AS city, count(*) AS request_count
       FROM labelled WHERE poi_id IS NOT NULL GROUP BY 1, 2)
 SELECT poi_id, city, request_count, request_count / sum(request_count) OVER (PARTITION BY poi_id) AS share FROM c"""
+
+# Labels as if no request whose id different requests share had ever been received.
+TRUSTED_LABELS_SQL = _with(
+    PARSED.replace(
+        "FROM geo_requests)",
+        """FROM geo_requests
+  WHERE request_id NOT IN (
+    SELECT request_id FROM (SELECT DISTINCT * FROM geo_requests) GROUP BY request_id HAVING count(*) > 1))""",
+    ),
+    CLEANED, POIS, DIST, LABELLED,
+) + "SELECT * FROM labelled"
+
+REQUEST_SESSIONS_SQL = _with(PARSED, GEO_TIME) + f""",
+p AS (SELECT {_place('country')} AS country, {_place('province')} AS province, {_place('city')} AS city, request_ts
+      FROM located),
+s AS (SELECT *, CASE WHEN request_ts - lag(request_ts) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+      FROM p WINDOW w AS (PARTITION BY country, province, city ORDER BY request_ts)),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY country, province, city ORDER BY request_ts
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM s)
+SELECT country, province, city, min(request_ts) AS session_start, max(request_ts) AS session_end,
+       count(*) AS request_count
+FROM n GROUP BY country, province, city, session"""
+
+OVERUSED_LOCATIONS_SQL = _with(PARSED, GEO_TIME) + """,
+c AS (SELECT latitude, longitude, count(*) AS request_count FROM located
+      WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL)
+SELECT latitude, longitude, request_count, request_count / (SELECT sum(request_count) FROM c) AS share
+FROM c WHERE request_count > (SELECT avg(request_count) + 3 * stddev_samp(request_count) FROM c)"""
+
+POI_CLOSURE_IMPACT_SQL = _with(PARSED, CLEANED, POIS, DIST) + """,
+own AS (SELECT request_ts, country, province, city, latitude, longitude, poi_id, distance FROM ranked WHERE pos = 1),
+other AS (
+  SELECT o.*, p.poi_id AS takeover_id,
+         sqrt((o.latitude - p.latitude) * (o.latitude - p.latitude)
+              + (o.longitude - p.longitude) * (o.longitude - p.longitude)) AS after
+  FROM own o LEFT JOIN upois p ON p.poi_id <> o.poi_id AND p.latitude IS NOT NULL AND p.longitude IS NOT NULL),
+best AS (SELECT *, row_number() OVER (PARTITION BY request_ts, country, province, city, latitude, longitude
+                                      ORDER BY after, takeover_id) AS pos FROM other)
+SELECT poi_id, takeover_id, count(*) AS request_count, avg(distance) AS mean_distance_before,
+       avg(after) AS mean_distance_after
+FROM best WHERE pos = 1 GROUP BY poi_id, takeover_id"""
+
+POI_CATCHMENT_OVERLAP_SQL = _with(*_LABEL_CHAIN, STATS, THRESHOLDS, INLIERS, TRIMMED) + """,
+circles AS (
+  SELECT p.poi_id, p.latitude, p.longitude, t.radius, t.request_count
+  FROM upois p JOIN trimmed t ON t.poi_id = p.poi_id
+  WHERE p.poi_id NOT IN (SELECT poi_id FROM upois GROUP BY poi_id HAVING count(*) > 1)),
+touching AS (
+  SELECT a.poi_id AS poi_a, b.poi_id AS poi_b, a.request_count AS n_a, b.request_count AS n_b,
+         sqrt((a.latitude - b.latitude) * (a.latitude - b.latitude)
+              + (a.longitude - b.longitude) * (a.longitude - b.longitude)) AS distance
+  FROM circles a JOIN circles b ON a.poi_id < b.poi_id
+  WHERE sqrt((a.latitude - b.latitude) * (a.latitude - b.latitude)
+             + (a.longitude - b.longitude) * (a.longitude - b.longitude)) <= a.radius + b.radius),
+inside AS (
+  SELECT i.poi_id, c.poi_id AS partner, count(*) AS n
+  FROM inliers i JOIN circles c
+    ON sqrt((i.latitude - c.latitude) * (i.latitude - c.latitude)
+            + (i.longitude - c.longitude) * (i.longitude - c.longitude)) <= c.radius
+  GROUP BY ALL)
+SELECT o.poi_a, o.poi_b, o.distance, coalesce(x.n, 0) / o.n_a AS share_a, coalesce(y.n, 0) / o.n_b AS share_b
+FROM touching o LEFT JOIN inside x ON x.poi_id = o.poi_a AND x.partner = o.poi_b
+LEFT JOIN inside y ON y.poi_id = o.poi_b AND y.partner = o.poi_a"""
+
+
+def _heat_levels() -> str:
+    """Counts level by level: what a level does not show is left for the cells around it."""
+    steps = []
+    for level in range(10, -1, -1):
+        source = "finest" if level == 10 else f"left_{level + 1}"
+        steps.append(f"""level_{level} AS (
+  SELECT {level} AS level, CAST(floor(cell_lat / {2 ** (10 - level)}) AS INTEGER) AS cell_lat,
+         CAST(floor(cell_lon / {2 ** (10 - level)}) AS INTEGER) AS cell_lon, sum(n) AS n
+  FROM {source} GROUP BY ALL),
+left_{level} AS (
+  SELECT f.* FROM {source} f JOIN level_{level} l
+    ON l.n < 10 AND l.cell_lat = floor(f.cell_lat / {2 ** (10 - level)}) AND l.cell_lon = floor(f.cell_lon / {2 ** (10 - level)}))""")
+    return ",\n".join(steps)
+
+
+PRIVATE_HEAT_MAP_SQL = _with(PARSED, GEO_TIME) + f""",
+finest AS (
+  SELECT floor(latitude * 1024) AS cell_lat, floor(longitude * 1024) AS cell_lon, count(*) AS n
+  FROM located WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY ALL),
+{_heat_levels()}
+""" + "\nUNION ALL\n".join(
+    f"SELECT level, cell_lat, cell_lon, CAST(n AS BIGINT) AS request_count FROM level_{n} WHERE n >= 10" for n in range(11)
+)

@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestar.operators import dedup, graph, graph_checks, nearest, orderings, stats
-from lodestar.plans.stages import StageStore
+from lodestar.plans.stages import StageStore, latest_revision
 from lodestar.plans.tasks import MAX_HOPS, prerequisites
 from lodestar.session import scratch_path
 from lodestar.sources import tasks as task_sources
@@ -75,7 +75,7 @@ def run_popularity_job(
     stage("popularity", lambda: stats.popularity(stats.density_zscore(store.read("poi_stats_trimmed"))))
     if "popularity" not in wanted:
         return spark.createDataFrame([], "poi_id string, popularity double")
-    return store.read("popularity").orderBy("poi_id")
+    return latest_revision(spark, out_dir)[0].read("popularity").orderBy("poi_id")
 
 
 def run_orderings_job(
@@ -138,7 +138,8 @@ def orderings_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def popularity_stage(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A table of a finished popularity job, after all withdrawals from it."""
     if name not in POPULARITY_STAGES:
         raise ValueError(f"unknown stage {name!r}")
-    return StageStore(spark, out_dir).read(name)
+    return latest_revision(spark, out_dir)[0].read(name)
 

@@ -148,6 +148,11 @@ def task_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.weak_components(task_ids(spark, root), clean_graph(spark, root))
 
 
+def minimal_task_graph(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)
+    return graph.without_implied_edges(clean_graph(spark, root))
+
+
 # ---- questions ---------------------------------------------------------------
 
 def shortest_paths(spark: SparkSession, root: str) -> DataFrame:
@@ -190,15 +195,34 @@ def required_tasks(spark: SparkSession, root: str) -> DataFrame:
     return _required(spark, root, checkpoint_save(clean_graph(spark, root), "graph"))
 
 
-def task_order(spark: SparkSession, root: str) -> DataFrame:
-    shared_dir(spark)
-    edges = checkpoint_save(clean_graph(spark, root), "graph")
+def _required_levels(spark: SparkSession, root: str, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Levels of the required tasks of questions without a cycle among them, and the edges between those tasks."""
     required = checkpoint_save(_required(spark, root, edges), "required")
     inner = orderings.inner_edges(edges, required)
     levels = graph.dependency_levels(required, inner, by=("question_id",))
     cyclic = levels.where(F.col("level").isNull()).select("question_id").distinct()
-    acyclic = levels.join(cyclic, on="question_id", how="left_anti")
-    return orderings.positions_in_order(acyclic)
+    return levels.join(cyclic, on="question_id", how="left_anti"), inner
+
+
+def task_order(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)
+    edges = checkpoint_save(clean_graph(spark, root), "graph")
+    return orderings.positions_in_order(_required_levels(spark, root, edges)[0])
+
+
+def all_question_paths(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)
+    return graph.simple_paths(clean_graph(spark, root), answerable_questions(spark, root))
+
+
+def question_critical_path(spark: SparkSession, root: str) -> DataFrame:
+    """The longest chain of required tasks that ends at the goal of each answered question."""
+    edges, paths = _graph_and_paths(spark, root)
+    levels, inner = _required_levels(spark, root, edges)
+    answered = levels.join(paths.select("question_id").distinct(), "question_id", "left_semi")
+    chains = graph.longest_chains(answered, inner, by=("question_id",))
+    goals = answerable_questions(spark, root).select("question_id", F.col("goal_id").alias("task_id"))
+    return chains.join(goals, ["question_id", "task_id"], "left_semi").select("question_id", F.size("chain").alias("length"), "chain")
 
 
 def valid_path_orderings(spark: SparkSession, root: str) -> DataFrame:

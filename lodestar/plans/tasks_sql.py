@@ -166,3 +166,19 @@ SELECT q.question_id, q.start_id, q.goal_id,
             WHEN s.question_id IS NULL THEN 'unreachable' ELSE 'answered' END AS status,
        CAST(s.hops AS INTEGER) AS hops, s.path_count, s.ordering_count
 FROM questions q LEFT JOIN summary s ON s.question_id = q.question_id"""
+
+
+ALL_QUESTION_PATHS_SQL = _with(TASKS, EDGES, GRAPH, QUESTIONS) + """,
+w(question_id, goal_id, path) AS (
+  SELECT question_id, goal_id, [start_id] FROM vq
+  UNION ALL
+  SELECT w.question_id, w.goal_id, list_append(w.path, e.dst)
+  FROM w JOIN g e ON e.src = w.path[-1]
+  WHERE w.path[-1] <> w.goal_id AND NOT list_contains(w.path, e.dst))
+SELECT question_id, CAST(len(path) - 1 AS INTEGER) AS hops, path FROM w WHERE path[-1] = goal_id"""
+
+MINIMAL_TASK_GRAPH_SQL = _with(TASKS, EDGES, GRAPH, _ANCESTOR_CTE) + """,
+cyclic AS (SELECT task_id FROM anc WHERE task_id = ancestor_id)
+SELECT src, dst FROM g
+WHERE src IN (FROM cyclic) OR dst IN (FROM cyclic)
+   OR NOT EXISTS (SELECT 1 FROM anc a JOIN g e ON e.src = g.src AND e.dst = a.ancestor_id WHERE a.task_id = g.dst)"""

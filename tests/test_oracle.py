@@ -44,6 +44,11 @@ GEO = [
     "conflicting_request_ids:CONFLICTING_REQUEST_IDS_SQL",
     "requests_by_place:REQUESTS_BY_PLACE_SQL",
     "poi_share_by_city:POI_SHARE_BY_CITY_SQL",
+    "request_sessions:REQUEST_SESSIONS_SQL",
+    "overused_locations:OVERUSED_LOCATIONS_SQL",
+    "private_heat_map:PRIVATE_HEAT_MAP_SQL",
+    "poi_closure_impact:POI_CLOSURE_IMPACT_SQL",
+    "poi_catchment_overlap:POI_CATCHMENT_OVERLAP_SQL",
 ]
 
 TASKS = [
@@ -62,6 +67,8 @@ TASKS = [
     "reachable_tasks",
     "required_tasks",
     "question_answers",
+    "minimal_task_graph",
+    "all_question_paths",
 ]
 
 
