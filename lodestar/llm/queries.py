@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestar.llm import language
 from lodestar.llm.contamination import benchmark_overlap
+from lodestar.llm.fill_middle import fill_in_middle, restore
 from lodestar.llm.grammar_store import read_tokens, write_tokens
 from lodestar.llm.groups import saved
 from lodestar.llm.histogram_sort import balanced_shards
@@ -171,3 +173,26 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     counts = [count(kind).alias(f"n_{kind}") for kind in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(named("base"), 256).alias("base_sha256"), named("spans").alias("spans"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of those that state one."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    left_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language.train(documents.where(~left_out), "text", "lang")
+    found = language.with_language(documents.select("doc_id", "text", left_out.alias("held_out")), model)
+    return found.select("doc_id", "held_out", F.col("language.name").alias("lang_pred"), F.col("language.probability").alias("score"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, as digests of the output and of the text restored from it."""
+    moved = fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"), F.col("doc_id")).select("doc_id", "fim.*")
+    return moved.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        F.length("prefix").cast("long").alias("prefix_chars"),
+        F.length("middle").cast("long").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
