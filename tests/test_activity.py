@@ -26,7 +26,7 @@ def test_sessions_part_only_after_more_than_the_gap(spark):
 
 def test_heat_map_passes_few_requests_to_the_cells_around(spark):
     near = [(0, None, None, None, None, 0.0001, 0.0001)] * 10  # shown at the finest level
-    spread = [(0, None, None, None, None, 0.3 + n / 50, -0.7) for n in range(11)]  # shown once cells hold ten of them
+    spread = [(0, None, None, None, None, 0.1 + n * 0.08, -0.7) for n in range(11)]  # shown once cells hold ten of them
     alone = [(0, None, None, None, None, 50.0, 50.0)] * 9 + [(0, None, None, None, None, 95.0, 1.0)] * 20
     found = activity.private_heat_map(_requests(spark, near + spread + alone))
     assert sorted(map(tuple, found.collect())) == [(0, 0, -1, 11), (10, 0, 0, 10)]
