@@ -21,6 +21,7 @@ from lodestar.llm.neighbours import nearest_vectors
 from lodestar.llm.packing import pack_documents
 from lodestar.llm.personal_data import BASE_KINDS, find_personal_data
 from lodestar.llm.quality import score_documents, train
+from lodestar.llm.ranked_search import best_documents
 from lodestar.llm.reply_trees import format_reply_trees, read_loss_text, read_turns
 from lodestar.llm.tokens import default_tokenizer
 from lodestar.llm.warc import read_archives, write_archives
@@ -184,6 +185,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("language.name").alias("lang_pred"), F.col("language.probability").alias("score"))
 
 
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best-scoring documents of every benchmark item."""
+    found = best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("item_id", "rank", F.col("id").alias("doc_id"), "score")
+
+
 def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document rearranged for fill-in-the-middle training, as digests of the output and of the text restored from it."""
     moved = fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"), F.col("doc_id")).select("doc_id", "fim.*")
