@@ -1,49 +1,66 @@
-"""Nearest points of interest for requests or locations, exact and shuffle-free.
+"""Nearest points of interest for requests or locations, exact for lists of any length.
 
-The POI list is a reference table of bounded size, so it is the side that
-moves: for a grid of cell side ``c`` every POI is copied to the 3x3 block of
-cells around its own, and each cell keeps the array of POIs copied to it. A
-request looks up its own cell (a broadcast hash join, no shuffle of requests,
-so a location holding a third of all rows costs nothing extra) and measures
-only those candidates.
+The POI list is the smaller side, so it is the side that moves: for a grid of
+cell side ``c`` every POI is copied to the 3x3 block of cells around its own, and
+each cell keeps the array of POIs copied to it. A request looks up its own cell (a
+broadcast hash join, no shuffle of requests, so a location holding a third of all
+rows costs nothing extra) and measures only those candidates.
 
 Any POI outside the block is more than ``c`` away, so when the best candidate
 is nearer than ``c`` it is the true nearest and every exact tie is among the
-candidates. The few requests without such a candidate search the whole list,
-held as rectangles of neighbouring POIs: a rectangle is opened only if its near
-side is no farther than the far side of the best ones. The same steps serve
-lists of any length, tables and streams.
+candidates. The few requests without such a candidate search the whole list by
+areas: an area is opened only if its near side is no farther than the far side of
+the best ones. A short list is searched in place, as one broadcast row. With a
+longer list, requests that have no POI in their own cell are set apart, and each
+of their distinct locations fetches only the areas it opens.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.coordinates import grid_cell, planar_distance
-from lodestar.session import MAX_BROADCAST_ROWS
+from lodestar.session import MAX_BROADCAST_ROWS, broadcast_if_small
 
 # Cell sides in degrees, finest first; a row resolved at a level never reaches
 # the next one.
 DEFAULT_LEVELS = (0.1, 1.6)
 # Relative margin that keeps comparisons of bounds safe from rounding.
 _SAFETY = 1e-9
-# Side in degrees of the areas whose POIs share a rectangle.
-RECTANGLE_SIDE = 1.0
+# Longest list (about a megabyte) that is searched in place, and the side of its areas.
+SHORT_LIST = 20_000
+SHORT_LIST_SIDE = 1.0
+# Sides in degrees that the areas of a longer list can have. The finest is taken that
+# gives few enough areas: a search reads the directory and then the POIs of an area or
+# two, so it is cheapest near the square root of the number of POIs. Places beyond the
+# outermost areas count to them, which bounds the areas of the coarsest side.
+AREA_SIDES = tuple(4.0**n for n in range(-6, 5))
+LEAST_AREAS, MOST_AREAS = 16, 1000
+OUTERMOST = 512.0
+# Far rows at one location are dealt over this many copies of its result.
+RESULT_COPIES = 8
 
 
 @dataclass(frozen=True)
 class PoiIndex:
-    """Grid candidate tables, and the whole list as one row of rectangles."""
+    """Candidates by grid cell, POIs counted by smaller cell, and the list by area."""
 
     levels: tuple[float, ...]
     cells: tuple[DataFrame, ...]
-    rectangles: DataFrame
+    occupied: DataFrame
+    areas: DataFrame
     poi_count: int
     broadcast_cells: bool
 
+    @property
+    def sure_side(self) -> float:
+        """Side of a cell in which any two points are nearer than the coarsest grid's cell side."""
+        return self.levels[-1] / math.sqrt(2) * (1 - 1e-6)
+
 
 def cell_copies(pois: DataFrame, size: float) -> DataFrame:
     """``cell_i, cell_j, poi``: each POI once for each cell of the 3x3 block around its own."""
@@ -58,17 +75,27 @@ def cell_copies(pois: DataFrame, size: float) -> DataFrame:
     return rows.select("cell_i", (F.col("cj") + F.col("dj")).alias("cell_j"), "poi")
 
 
-def _rectangles(pois: DataFrame) -> DataFrame:
-    """One row: an array of rectangles, each with its bounds and the POIs in it."""
-    area = [grid_cell(F.col(c), RECTANGLE_SIDE).alias(c[:3]) for c in ("latitude", "longitude")]
-    each = pois.groupBy(*area).agg(
+def _area_cell(column: str, side: float) -> Column:
+    return F.floor(F.greatest(F.least(column, F.lit(OUTERMOST)), F.lit(-OUTERMOST)) / side).cast("long")
+
+
+def _areas(pois: DataFrame, side: float) -> DataFrame:
+    """``area, south, north, west, east, pois``: the POIs of each area and the bounds of their places."""
+    cells = F.concat_ws("_", _area_cell("latitude", side), _area_cell("longitude", side))
+    return pois.groupBy(cells.alias("area")).agg(
         F.min("latitude").alias("south"),
         F.max("latitude").alias("north"),
         F.min("longitude").alias("west"),
         F.max("longitude").alias("east"),
         F.collect_list(F.struct("poi_id", "latitude", "longitude")).alias("pois"),
     )
-    return each.agg(F.collect_list(F.struct("south", "north", "west", "east", "pois")).alias("rectangles"))
+
+
+def _fitting_side(pois: DataFrame, poi_count: int) -> float:
+    few = min(max(2 * math.sqrt(poi_count), LEAST_AREAS), MOST_AREAS)
+    cells = [F.xxhash64(_area_cell("latitude", side), _area_cell("longitude", side)) for side in AREA_SIDES]
+    counts = pois.agg(*[F.approx_count_distinct(cell) for cell in cells]).first()
+    return next((side for side, n in zip(AREA_SIDES, counts, strict=True) if n <= few), AREA_SIDES[-1])
 
 
 def build_index(pois: DataFrame, levels: tuple[float, ...] = DEFAULT_LEVELS) -> PoiIndex:
@@ -81,20 +108,23 @@ def build_index(pois: DataFrame, levels: tuple[float, ...] = DEFAULT_LEVELS) ->
         "poi_id", "latitude", "longitude"
     )
     poi_count = usable.count()
+    side = SHORT_LIST_SIDE if poi_count <= SHORT_LIST else _fitting_side(usable, poi_count)
     cells = tuple(
         cell_copies(usable, size).groupBy("cell_i", "cell_j").agg(F.collect_list("poi").alias("candidates"))
         for size in levels
     )
-    return PoiIndex(
-        tuple(levels), cells, _rectangles(usable), poi_count, broadcast_cells=poi_count * 9 <= MAX_BROADCAST_ROWS
+    index = PoiIndex(
+        tuple(levels), cells, usable, _areas(usable, side), poi_count, broadcast_cells=poi_count * 9 <= MAX_BROADCAST_ROWS
     )
+    sure = [grid_cell(F.col(c), index.sure_side).alias(name) for c, name in (("latitude", "_si"), ("longitude", "_sj"))]
+    return replace(index, occupied=usable.groupBy(*sure).agg(F.count(F.lit(1)).alias("_held")))
 
 
-def _within_reach(rectangles: Column, lat: Column, lon: Column, k: int) -> Column:
-    """POIs of every rectangle that can hold one of the ``k`` nearest, ties included.
+def _within_reach(areas: Column, lat: Column, lon: Column, k: int) -> Column:
+    """Those areas that can hold one of the ``k`` nearest POIs, ties included.
 
-    Each rectangle holds a POI, so the k-th smallest distance to a far corner is
-    one that k POIs do not exceed.
+    Each area holds a POI, so the k-th smallest distance to a far corner is one
+    that k POIs do not exceed.
     """
     zero = F.lit(0.0)
 
@@ -111,12 +141,12 @@ def _within_reach(rectangles: Column, lat: Column, lon: Column, k: int) -> Colum
             F.greatest(r["south"] - lat, lat - r["north"], zero), F.greatest(r["west"] - lon, lon - r["east"], zero), zero, zero
         )
 
-    reach = F.get(F.array_sort(F.transform(rectangles, far_corner)), k - 1)
+    reach = F.get(F.array_sort(F.transform(areas, far_corner)), k - 1)
     reach = F.coalesce(reach, F.lit(float("inf"))) * (1 + _SAFETY)
     # A lambda argument is computed once; written into the filter, the reach
-    # would be computed again for every rectangle.
-    opened = F.transform(F.array(reach), lambda limit: F.filter(rectangles, lambda r: near_side(r) <= limit))
-    return F.flatten(F.transform(F.get(opened, 0), lambda r: r["pois"]))
+    # would be computed again for every area.
+    opened = F.transform(F.array(reach), lambda limit: F.filter(areas, lambda r: near_side(r) <= limit))
+    return F.get(opened, 0)
 
 
 def _scored(candidates: Column, lat: Column, lon: Column) -> Column:
@@ -191,11 +221,52 @@ def nearest_k(df: DataFrame, index: PoiIndex, k: int, *, lat: str = "latitude",
 
 
 def _nearest_k(df: DataFrame, index: PoiIndex, *, lat: str, lon: str, out: str, k: int | None) -> DataFrame:
+    """Look up rows in the grids; with a long list, search those far from POIs by location."""
+    if df.isStreaming or index.poi_count <= SHORT_LIST:
+        return _in_grids(df, index, lat=lat, lon=lon, out=out, k=k, rest=True)
+    columns = df.columns
+    sure = [grid_cell(F.col(c), index.sure_side).alias(name) for c, name in ((lat, "_si"), (lon, "_sj"))]
+    placed = df.select("*", *sure).join(broadcast_if_small(index.occupied, index.poi_count), ["_si", "_sj"], "left")
+    close = F.coalesce(F.col("_held") >= (k or 1), F.lit(False))
+    located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    near = placed.where(close | ~located).select(*columns)
+    far = placed.where(~close & located).select(*columns)
+    found = _in_grids(near, index, lat=lat, lon=lon, out=out, k=k, rest=False)
+    return found.unionByName(_by_area(far, index, lat=lat, lon=lon, out=out, k=k))
+
+
+def _by_area(df: DataFrame, index: PoiIndex, *, lat: str, lon: str, out: str, k: int | None) -> DataFrame:
+    """Search each distinct location once, in the areas that can hold a nearest POI."""
+    bounds = ("area", "south", "north", "west", "east")
+    # One row of at most about MOST_AREAS areas, without their POIs.
+    directory = index.areas.agg(F.collect_list(F.struct(*bounds)).alias("_areas"))
+    places = df.select(F.col(lat).alias("_la"), F.col(lon).alias("_lo")).distinct()
+    # Few bytes but much to measure: keep one task for each shuffle partition.
+    places = places.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    la, lo = F.col("_la"), F.col("_lo")
+    opened = places.crossJoin(F.broadcast(directory)).select(
+        "_la", "_lo", F.explode(_within_reach(F.col("_areas"), la, lo, k or 1)["area"]).alias("area")
+    )
+    best = opened.join(index.areas.select("area", "pois"), "area").select(
+        "_la", "_lo", _hits(_summary(_scored(F.col("pois"), la, lo), k), k).alias("_best")
+    )
+    merged = best.groupBy("_la", "_lo").agg(F.flatten(F.collect_list("_best")).alias("_best")).select(
+        "_la", "_lo", _hits(_summary(F.col("_best"), k), k).alias(out),
+        F.explode(F.sequence(F.lit(0), F.lit(RESULT_COPIES - 1))).alias("_copy"),
+    )
+    dealt = df.withColumns({"_la": F.col(lat), "_lo": F.col(lon), "_copy": F.pmod(F.hash(*df.columns), F.lit(RESULT_COPIES))})
+    nothing = F.array().cast(f"array<{_HIT}>")
+    return dealt.join(merged, ["_la", "_lo", "_copy"], "left").select(*df.columns, F.coalesce(out, nothing).alias(out))
+
+
+def _in_grids(df: DataFrame, index: PoiIndex, *, lat: str, lon: str, out: str, k: int | None, rest: bool) -> DataFrame:
     """Resolve rows level by level; a row joins a level's table only if no finer level settled it.
 
     The lookup key of a level is NULL for rows already settled, so they match
-    nothing there and carry no further candidates; only the rare rows left
-    after every grid level search the full list.
+    nothing there and carry no further candidates. ``rest``: rows left after every
+    level search the whole list in place, as one broadcast row. Streams do so with
+    a list of any length, since they cannot bring the results of several areas
+    together again; their list must fit in that row.
     """
     columns = df.columns
     la, lo = F.col(lat), F.col(lon)
@@ -224,15 +295,15 @@ def _nearest_k(df: DataFrame, index: PoiIndex, *, lat: str, lon: str, out: str,
         pending = pending & ~F.col(ok_col)
         summaries.append(s_col)
         settled_cols.append(ok_col)
-    # One row, as long as the list of POIs, for the rows still pending.
-    current = current.withColumn("_all_key", F.when(pending, F.lit(0)))
-    current = current.join(F.broadcast(index.rectangles.withColumn("_all_key", F.lit(0))), on="_all_key", how="left")
-    candidates = _within_reach(F.col("rectangles"), la, lo, k or 1)
-    fallback = _hits(_summary(_scored(candidates, la, lo), k), k)
     best = F.when(la.isNull() | lo.isNull(), F.lit(None))
     for s_col, ok_col in zip(summaries, settled_cols):
         best = best.when(F.col(ok_col), _hits(F.col(s_col), k))
-    best = best.otherwise(fallback)
+    if rest:
+        whole = index.areas.agg(F.collect_list(F.struct("south", "north", "west", "east", "pois")).alias("_areas"))
+        current = current.withColumn("_all_key", F.when(pending, F.lit(0)))
+        current = current.join(F.broadcast(whole.withColumn("_all_key", F.lit(0))), on="_all_key", how="left")
+        opened = F.flatten(F.transform(_within_reach(F.col("_areas"), la, lo, k or 1), lambda r: r["pois"]))
+        best = best.otherwise(_hits(_summary(_scored(opened, la, lo), k), k))
     return current.select(*[F.col(c) for c in columns], best.alias(out))
 
 

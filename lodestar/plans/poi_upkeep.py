@@ -25,7 +25,7 @@ from lodestar.plans import storage
 from lodestar.plans.incremental import overwrite_partitions
 from lodestar.plans.stages import StageStore
 from lodestar.sources.pois import parse_pois
-from lodestar.sources.requests import REQUEST_COLUMNS
+from lodestar.sources.requests import LABELLED_SCHEMA, REQUEST_COLUMNS
 
 AREA_SIDE = 5.0  # degrees
 # Areas beyond these numbers north or south and east or west are one, so their count is bounded.
@@ -33,10 +33,7 @@ OUTER_ROW, OUTER_COLUMN = 20, 40
 NO_AREA = "none"
 
 LABEL_COLUMNS = (*REQUEST_COLUMNS, "poi_id", "distance")
-_TABLE_SCHEMA = (
-    "request_id long, request_ts timestamp, country string, province string, city string, "
-    "latitude double, longitude double, poi_id string, distance double, area string"
-)
+_TABLE_SCHEMA = f"{LABELLED_SCHEMA}, area string"
 
 
 def _step(coordinate: Column, outer: int) -> Column:

@@ -23,6 +23,10 @@ RAW_REQUEST_SCHEMA = T.StructType(
 
 PLACE_COLUMNS = ("country", "province", "city")
 REQUEST_COLUMNS = ("request_id", "request_ts", *PLACE_COLUMNS, "latitude", "longitude")
+LABELLED_SCHEMA = (
+    "request_id long, request_ts timestamp, country string, province string, city string, "
+    "latitude double, longitude double, poi_id string, distance double"
+)
 
 
 def read_raw_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -55,8 +59,3 @@ def quarantine_requests(raw: DataFrame) -> DataFrame:
     return parsed.where(F.col("latitude").isNull() | F.col("longitude").isNull()).select(
         "request_id", "request_ts", "raw_latitude", "raw_longitude", reason.alias("reason")
     )
-
-
-def split_requests(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed rows and quarantined rows of the same raw input."""
-    return parse_requests(raw), quarantine_requests(raw)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodestar.operators import dedup, nearest
 from lodestar.plans import incremental, storage
-from lodestar.sources.requests import RAW_REQUEST_SCHEMA, parse_requests, quarantine_requests
+from lodestar.sources.requests import LABELLED_SCHEMA, RAW_REQUEST_SCHEMA, parse_requests, quarantine_requests
 
 LATENESS = "6 hours"
 WINDOW = "1 hour"
@@ -133,7 +133,7 @@ def start_labelling(raw_stream: DataFrame, index: nearest.PoiIndex, out_dir: str
 
 
 def labelled_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/labelled").drop("day")
+    return spark.read.schema(LABELLED_SCHEMA).parquet(f"{out_dir}/labelled")
 
 
 # ---- POI statistics kept current ------------------------------------------------------
@@ -159,7 +159,7 @@ def start_poi_stats(raw_stream: DataFrame, index: nearest.PoiIndex, out_dir: str
 
 def poi_stats_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Statistics over all batches written so far."""
-    return incremental.stats_from_moments(spark.read.parquet(f"{out_dir}/moments"))
+    return incremental.stats_from_moments(spark.read.schema(incremental.STATE_COLUMNS).parquet(f"{out_dir}/moments"))
 
 
 __all__ = [

@@ -188,8 +188,10 @@ def test_only_paths_over_the_required_tasks_are_expanded(spark):
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
-def test_far_and_near_places_find_their_nearest_pois(spark, broadcast):
+@pytest.mark.parametrize("short_list", [nearest.SHORT_LIST, 0])
+def test_far_and_near_places_find_their_nearest_pois(spark, monkeypatch, broadcast, short_list):
     """Near, far and enormous coordinates, two POIs at one distance, and more neighbours asked for than a rectangle holds."""
+    monkeypatch.setattr(nearest, "SHORT_LIST", short_list)
     pois = [("A", 0.0, 0.0), ("B", 0.0, 0.4), ("C", 30.0, 0.0), ("D", -30.0, 0.0), ("E", 30.0, 0.0), ("F", 1e14, 5.0)]
     places = [(0.0, 0.01), (0.0, 0.2), (0.0, -90.0), (60.0, 0.0), (-900.0, 3.0), (15.0, 0.0), (9e13, 0.0), (12.5, -7.5)]
     index = replace(nearest.build_index(_pois(spark, pois)), broadcast_cells=broadcast)
