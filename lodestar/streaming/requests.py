@@ -133,7 +133,7 @@ def start_labelling(raw_stream: DataFrame, index: nearest.PoiIndex, out_dir: str
 
 
 def labelled_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(LABELLED_SCHEMA).parquet(f"{out_dir}/labelled")
+    return spark.read.schema(LABELLED_SCHEMA).parquet(f"{out_dir}/labelled").drop("day")
 
 
 # ---- POI statistics kept current ------------------------------------------------------
