@@ -33,10 +33,19 @@ NAME = r"(?<!\p{L})\p{Lu}\p{Ll}++\x20\p{Lu}\p{Ll}++(?!\p{L})"
 BASE_KINDS = ["email", "ip", "card", "phone"]
 OTHER_KINDS = ["secret", "account", "name"]
 
-GIVEN_NAMES = (
-    "James Mary Robert Patricia John Jennifer Michael Linda David Elizabeth William Barbara Richard Susan Joseph Jessica "
-    "Thomas Sarah Charles Karen Anna Maria Peter Paul Hans Klaus Ursula Monika Pierre Marie Jean Claire Jose Carmen Juan Lucia"
-).split()
+# Common given names in English, German, French and Spanish.
+GIVEN_NAMES = """
+James Robert John Michael David William Richard Joseph Thomas Christopher Charles Daniel Matthew Anthony Mark Steven Andrew
+Kenneth George Kevin Brian Edward Ronald Timothy Jason Jeffrey Ryan Jacob Eric Jonathan Stephen Benjamin Samuel Henry Peter
+Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Lisa Nancy Betty Sandra Margaret Ashley Emily Donna
+Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Laura Helen Amy Anna Emma Olivia Rachel Janet Maria Julia Alice Grace
+Hans Klaus Wolfgang Helmut Dieter Stefan Andreas Jürgen Uwe Matthias Markus Tobias Florian Lukas Felix Jonas Friedrich Heinz
+Ursula Monika Petra Sabine Renate Brigitte Ingrid Katrin Heike Anja Birgit Greta Lena Hannah Johanna Katharina Sophie Gisela
+Pierre Jean Michel Jacques Philippe Alain Bernard Nicolas Laurent Olivier François Antoine Julien Luc Étienne Gérard Marcel Louis
+Marie Claire Isabelle Nathalie Sylvie Catherine Françoise Camille Chloé Élodie Céline Aurélie Manon Juliette Hélène Valérie
+José Jose Juan Antonio Manuel Francisco Carlos Luis Miguel Pedro Javier Fernando Sergio Pablo Diego Alejandro Rafael Andrés
+Carmen Ana Lucía Lucia Isabel Dolores Pilar Teresa Rosa Cristina Marta Elena Paula Sofía Beatriz Raquel Silvia Mercedes
+""".split()
 SECRET_PREFIXES = r"^(?:sk-|pk_|ghp_|gho_|xox[abp]-|AKIA|eyJ|glpat-)"
 CUES = {
     "secret": r"(?i)(?:token|key|secret|password|passwd|pwd|credential|bearer)[\"'\s:=]*$",
@@ -112,7 +121,10 @@ def _candidates(text: Column, kind: str, spans: Column, form: Column | None = No
             shape = F.when(digits.between(12, 19), 1).when(digits < 9, -1).when(digits > 24, -1)
             listed = F.when(value.rlike("^[3-6]") & digits.between(15, 19), 1)
         else:
-            shape = F.when(F.lower(value) == F.lower(F.initcap(value)), 0)
+            # Within a sentence only names are written so; a word said twice is none.
+            twice = F.substring_index(value, " ", 1) == F.substring_index(value, " ", -1)
+            opens = (before == "") | before.rlike(r"(?:[^\pL\pN\s,;)]|\n)\s*$") & ~before.rlike(r"\b\p{Lu}\p{Ll}{1,2}\.\s*$")
+            shape = F.when(twice | opens, -1).when(before.rlike(r"\p{Ll}[.,]?\x20$"), 1)
             listed = F.when(F.substring_index(value, " ", 1).isin(GIVEN_NAMES), 1).otherwise(-1)
         context = F.when(before.rlike(CUES[kind]), 1).when(before.rlike(AGAINST), -1)
         votes = F.array(*[F.coalesce(vote, F.lit(0)) for vote in (shape, listed, context)])
@@ -156,16 +168,26 @@ def _scan(rows: DataFrame) -> DataFrame:
         return F.transform(kept, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
 
     found = found.withColumn("base", F.concat(*map(spans, BASE_KINDS)).cast(f"array<{SPAN}>"))
-    long_numbers = F.filter("numbers", lambda m: F.length(_digits(m["text"])) >= 9)
+
+    def stands_alone(m: Column) -> Column:
+        """Not part of a secret or of a word."""
+        around = F.concat(F.substr(text, m["start"], F.lit(1)), F.lit(" "), F.substr(text, m["end"] + 1, F.lit(1)))
+        return ~_overlaps(F.col("secrets"), m) & ((m["start"] == 0) | ~around.rlike(r"^[\pL_]")) & ~around.rlike(r"[\pL_]$")
+
+    long_numbers = F.filter("numbers", lambda m: (F.length(_digits(m["text"])) >= 9) & stands_alone(m))
     others = F.concat(_candidates(text, "secret", F.col("secrets")), _candidates(text, "account", long_numbers), _candidates(text, "name", F.col("names")))
     candidates = F.filter(others.cast(f"array<{CANDIDATE}>"), lambda c: ~_overlaps(F.col("base"), c))
     return found.withColumn("candidates", candidates).drop("emails", "ips", "numbers", "phones", "secrets", "names")
 
 
 def reliabilities(counts: dict[tuple[int, ...], int]) -> dict[tuple[int, ...], float]:
-    """Probability that each pattern of votes marks personal data, by expectation-maximisation over all patterns."""
+    """Probability that each pattern of votes marks personal data, by expectation-maximisation over all patterns.
+
+    A pattern with no more votes for than against marks none. Otherwise, in texts
+    without any such data, the rarer of two harmless patterns would pass for it.
+    """
     labelers = len(next(iter(counts), ()))
-    truth = {v: 1 / (1 + math.exp(-1.5 * sum(v))) for v in counts}
+    truth = {v: 1 / (1 + math.exp(-1.5 * sum(v))) if sum(v) > 0 else 0.0 for v in counts}
     for _ in range(ROUNDS):
         share = {1: 1.0, 0: 1.0}
         votes = {(y, k, v): 0.5 + (v == (1 if y else -1)) for y in (0, 1) for k in range(labelers) for v in (-1, 0, 1)}
@@ -180,7 +202,7 @@ def reliabilities(counts: dict[tuple[int, ...], int]) -> dict[tuple[int, ...], f
             for k, v in enumerate(pattern):
                 odds += math.log(votes[1, k, v] / sum(votes[1, k, u] for u in (-1, 0, 1)))
                 odds -= math.log(votes[0, k, v] / sum(votes[0, k, u] for u in (-1, 0, 1)))
-            score[pattern] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
+            score[pattern] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds)))) if sum(pattern) > 0 else 0.0
         truth = score
     return truth
 

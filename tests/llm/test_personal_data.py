@@ -79,3 +79,38 @@ def test_reliable_labelers_win():
     counts = {(1, 1, 0): 50, (1, 1, 1): 50, (-1, -1, 1): 50, (-1, -1, 0): 50, (1, 1, -1): 50, (-1, -1, -1): 50}
     truth = reliabilities(counts)
     assert truth[1, 1, -1] > 0.9 and truth[-1, -1, 1] < 0.1
+
+
+def _made_up_records():
+    """Made-up sentences, each with what should be found in it beyond the base spans, if anything."""
+    given = "Laura Thomas Petra José Camille Daniel Ingrid Pablo Emily Hans Marta Olivier".split()
+    family = "Harrow Lindqvist Okafor Brandt Moreau Castellan Whitlow Varga".split()
+    places = ["Apache License", "New Harbour", "Green Valley", "Data Center", "River Street", "Public Domain"]
+    rows = []
+    for n in range(480):
+        name = f"{given[n % 12]} {family[n // 12 % 8]}"
+        number = f"{7_000_000_000_000 + n * 7_919_337_331:d}"
+        word = places[n % 6]
+        rows += [
+            (f"yesterday Mr. {name} wrote to the office", ("name", name)),
+            (f"we then asked {name} about the report", ("name", name)),
+            (f"it is covered by the {word} as before", None),
+            (f"{word} was closed. {word} opens again", None),
+            (f"please pay to account {number} by friday", ("account", number)),
+            (f"the build of commit 4{n:03d}a9{number}bcd{n:04d}ef0{number[:9]} failed", None),
+            (f"see order {100_000_000 + n} and page {n}", None),
+        ]
+    return rows
+
+
+def test_names_and_accounts_are_found(spark):
+    records = _made_up_records()
+    df = spark.createDataFrame([(n, text) for n, (text, _) in enumerate(records)], "id long, text string")
+    right = found = wanted = 0
+    for r in find_personal_data(df).collect():
+        spans = sorted((s.start, s.end, s.kind) for s in r.spans)
+        assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:])), r.text
+        answers = {(kind, r.text[a:b]) for a, b, kind in spans if kind in ("name", "account")}
+        expected = {records[r.id][1]} - {None}
+        right, found, wanted = right + len(answers & expected), found + len(answers), wanted + len(expected)
+    assert right / found > 0.95 and right / wanted > 0.95
