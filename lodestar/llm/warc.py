@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 RECORD_END = "\r\n\r\n"
-FILE_RECORDS = 2000  # bounds what a reading task holds at once
+# Pages are written in classes by payload size, so that no file holds more than
+# FILE_BYTES of payloads unless it holds a single page. A reading task holds one file.
+FILE_BYTES = 256 << 20
+PAGE_BYTES = (128 << 10, 8 << 20, 1 << 31)
 CAPTURE_DATE = "1970-01-01T00:00:00Z"
 
 ENTRY = "file string, start long, bytes long, kind string, record_id string, uri string, refers_to string, payload_bytes long, payload_digest string, payload binary, problem string"
@@ -57,11 +60,25 @@ def write_archives(pages: DataFrame, path: str, id_column: str, uri_column: str,
     empty, and a null address or id leaves its header empty. Payloads are
     shuffled once, compressed, to meet the page that holds them.
     """
+    columns = [F.col(id_column).alias("id"), F.coalesce(uri_column, F.lit("")).alias("uri"), F.coalesce(payload_column, F.lit("")).alias("payload")]
+    pages, size, least = pages.select(*columns), F.octet_length("payload"), 0
+    largest = pages.agg(F.max(size)).first()[0] or 0
+    # Equal payloads are of one size, so classes have no page in common.
+    for most in PAGE_BYTES:
+        lines = _lines(pages.where(size.between(least, most)), capture_date).write.mode("append" if least else "errorifexists")
+        lines.option("lineSep", RECORD_END).option("maxRecordsPerFile", max(FILE_BYTES // most, 1)).text(path)
+        least = most + 1
+        if largest <= most:
+            break
+
+
+def _lines(pages: DataFrame, capture_date: str) -> DataFrame:
+    """One record per page (``id``, ``uri``, ``payload``), without the line ends that close it."""
     rows = pages.select(
-        F.col(id_column).cast("string").alias("id"),
-        F.col(id_column).alias("order"),
-        F.regexp_replace(F.coalesce(uri_column, F.lit("")), r"[\r\n]", " ").alias("uri"),
-        F.coalesce(F.col(payload_column), F.lit("")).cast("binary").alias("payload"),
+        F.col("id").cast("string").alias("id"),
+        F.col("id").alias("order"),
+        F.regexp_replace("uri", r"[\r\n]", " ").alias("uri"),
+        F.col("payload").cast("binary").alias("payload"),
     ).withColumn("digest", sha1_base32(F.col("payload")))
     holders = rows.groupBy("digest").agg(F.max("order").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n")
     rows = rows.withColumn("payload", deflated("payload")).join(holders, "digest", "left")
@@ -96,7 +113,7 @@ def write_archives(pages: DataFrame, path: str, id_column: str, uri_column: str,
         F.lit("\r\n\r\n"),
         block,
     )
-    rows.select(record.alias("value")).write.option("lineSep", RECORD_END).option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    return rows.select(record.alias("value"))
 
 
 _LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)[ \t]*\r?$")
@@ -143,20 +160,24 @@ def _record(data: bytes, start: int) -> tuple[dict, int]:
 
 def _member(data: bytes, start: int) -> tuple[list[dict], int]:
     """Records of the gzip member at ``start``; its checksum must hold."""
-    stream = zlib.decompressobj(31)
+    stream, parts, read, view = zlib.decompressobj(31), [], start, memoryview(data)
     try:
-        inner = stream.decompress(data[start:])
+        # In pieces, so that a member does not copy all members behind it.
+        while read < len(data) and not stream.eof:
+            parts.append(stream.decompress(view[read : read + MEMBER_PIECE]))
+            read += MEMBER_PIECE
     except zlib.error as error:
         raise ValueError(f"bad gzip member: {error}") from None
     if not stream.eof:
         raise ValueError("gzip member is cut off")
-    entries, at = [], 0
+    inner, entries, at = b"".join(parts), [], 0
     while at < len(inner):
         entry, at = _record(inner, at)
         entries.append(entry)
-    return entries, len(data) - len(stream.unused_data)
+    return entries, min(read, len(data)) - len(stream.unused_data)
 
 
+MEMBER_PIECE = 16 << 10  # compressed bytes taken at once
 PIECE = 64  # compressed bytes taken at once from a damaged member; too few to hold a whole record
 
 

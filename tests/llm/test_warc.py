@@ -5,9 +5,12 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import random
+import time
 
 import pytest
 
+from lodestar.llm import warc
 from lodestar.llm.queries import page_archives
 from lodestar.llm.warc import salvage
 
@@ -70,3 +73,27 @@ def test_a_damaged_member_gives_its_other_records():
         found = names(data)
         cut = found.index(None)
         assert cut >= 2 and found == [f"r{i}" for i in range(cut)] + [None] + ["last"] * data.endswith(last)
+
+
+def test_files_stay_small_whatever_the_pages_hold(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 4 << 20)
+    pages = [(n, f"http://x/{n}", chr(97 + n % 7) * size) for n, size in enumerate([5_000_000, 3_000_000, 3_000_001, 200_000, 200_000, 10, 0] * 6)]
+    warc.write_archives(spark.createDataFrame(pages, "id long, uri string, html string").repartition(1), tmp_dir + "/a", "id", "uri", "html")
+    sizes = [f.length for f in spark.read.format("binaryFile").load(tmp_dir + "/a").select("length").collect()]
+    assert max(sizes) < 5_100_000 and len(sizes) > 3
+    found = warc.read_archives(spark, tmp_dir + "/a").select("record_id", "kind", "payload_bytes").collect()
+    assert sorted((int(r.record_id), r.payload_bytes) for r in found) == [(n, len(text)) for n, _, text in pages]
+    assert sum(r.kind == "response" for r in found) == len({text for _, _, text in pages})
+
+
+def test_reading_gzip_members_takes_time_in_proportion():
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:1>\r\nContent-Length: 4000\r\n\r\n" + random.Random(1).randbytes(4000) + b"\r\n\r\n"
+    member = gzip.compress(record)
+
+    def seconds(members):
+        start = time.process_time()
+        assert sum(1 for entry in warc.salvage(member * members) if entry["kind"] == "resource") == members
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(8000) < 16 * seconds(1000)
