@@ -27,6 +27,7 @@ HIDDEN = 128
 TRAINING_STEPS = 300
 PROBABILITY = 0.995  # a query goes to partitions until they hold its neighbours this surely
 LEAST_PROBES = 3
+MEASURED_PAIRS = 1 << 16  # near ties measured exactly at once
 BLOCK_ROWS, BLOCK_QUERIES = 8192, 2048
 
 
@@ -143,7 +144,7 @@ def _first_copies(vectors: np.ndarray, most: int) -> np.ndarray:
 
 
 def nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, row ids and cosines that contain every query's k nearest rows other than itself.
+    """Query ids, row ids and cosines of every query's k nearest rows other than itself, ties to the smaller id.
 
     ``ids`` must be ascending and distinct.
     """
@@ -154,9 +155,22 @@ def nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: n
     most = min(k, len(ids))
     least = np.partition(near, len(ids) - most, axis=1)[:, len(ids) - most]
     # The product may round equal rows differently, so near ties go on and are measured alike.
-    q, r = np.nonzero((near >= least[:, None] - 1e-9) & np.isfinite(near))
-    lengths = np.sqrt((queries * queries).sum(axis=1))[q] * np.sqrt((rows * rows).sum(axis=1))[r]
-    return query_ids[q], ids[r], (queries[q] * rows[r]).sum(axis=1) / lengths
+    near = (near >= least[:, None] - 1e-9) & np.isfinite(near)
+    query_size, row_size = np.sqrt((queries * queries).sum(axis=1)), np.sqrt((rows * rows).sum(axis=1))
+    # Multiples of one vector tie without being equal, so a query can have a whole block of ties.
+    first, kept = 0, []
+    while first < len(near):
+        last = first + max(int(np.searchsorted(np.cumsum(near[first:].sum(axis=1)), MEASURED_PAIRS, "right")), 1)
+        q, r = np.nonzero(near[first:last])
+        q += first
+        score = (queries[q] * rows[r]).sum(axis=1) / (query_size[q] * row_size[r])
+        order = np.lexsort((r, -score, q))
+        q, r, score = q[order], r[order], score[order]
+        best = np.arange(len(q)) - np.searchsorted(q, q) < k
+        kept.append((q[best], r[best], score[best]))
+        first = last
+    q, r, score = (np.concatenate(parts) for parts in zip(*kept, strict=True))
+    return query_ids[q], ids[r], score
 
 
 def _compare(k: int):

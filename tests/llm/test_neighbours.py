@@ -66,3 +66,13 @@ def test_odd_vectors(spark, odd):
     assert sorted(found) == [(0, 1, 1), (0, 2, 2), (0, 3, 50), (50, 1, 0), (50, 2, 1), (50, 3, 2)]
     assert neighbours.nearest_vectors(df.limit(0)).count() == 0
     assert embedding_neighbours(spark, odd).count() > 0
+
+
+def test_multiples_of_one_vector_give_k_rows_a_query():
+    base = np.array([1.0, 2.0, 2.0, 4.0])  # powers of two as factors, so all cosines are exactly equal
+    rows = base * 2.0 ** (np.arange(4000) % 60)[:, None]
+    rows[7] = [1.0, 2.0, 2.0, 4.1]
+    ids = np.arange(4000)
+    q, r, score = neighbours.nearest(ids[::40], rows[::40], ids, rows, 5)
+    assert len(q) == 5 * 100
+    assert all(r[q == i].tolist() == [x for x in range(8) if x not in (i, 7)][:5] for i in ids[::40]) and score.min() > 1 - 1e-12
