@@ -3,7 +3,8 @@
 Keys stay where they are while boundaries are searched: every round counts the
 exact bytes below many probe keys and narrows the interval around each wanted
 boundary. Rows then move once, straight to their shard. A shard is itself cut
-into parts, so that no task holds a whole one.
+into parts, so that no task holds a whole one: first at boundaries of equal bytes,
+and where these parts are still large, into even ranges of keys.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from lodestar.llm.groups import saved
 
 PART_BYTES = 64 << 20
-MAX_PARTS = 64  # of one shard
+MAX_PARTS = 64  # of equal bytes in one shard
 PROBES = 64  # for each boundary and round
 TOLERANCE = 0.0005  # of a shard's bytes
 
@@ -84,8 +85,12 @@ def balanced_shards(rows: DataFrame, key: str, size: str, shards: int) -> DataFr
     """
     keys = saved(rows.select(F.col(key).alias("key"), F.col(size).alias("size")), "shard-keys")
     total = keys.agg(F.sum("size")).first()[0] or 0
-    parts = min(MAX_PARTS, max(1, math.ceil(total / shards / PART_BYTES)))
+    wanted = max(1, math.ceil(total / shards / PART_BYTES))
+    parts = min(MAX_PARTS, wanted)
+    pieces = math.ceil(wanted / parts)  # of each part
     cuts = boundaries(keys, shards * parts - 1, TOLERANCE * total / shards)
+    low, high = keys.agg(F.min("key"), F.max("key")).first()
+    ends = F.array(*[F.lit(c).cast("long") for c in (low or 0, *cuts, high or 0)])
     firsts = F.array(*[F.lit(c).cast("long") for c in cuts[parts - 1 :: parts]]) if shards > 1 else F.array().cast("array<long>")
     inner = F.array(
         *[F.array(*[F.lit(c).cast("long") for c in cuts[s * parts : s * parts + parts - 1]]).cast("array<long>") for s in range(shards)]
@@ -93,7 +98,14 @@ def balanced_shards(rows: DataFrame, key: str, size: str, shards: int) -> DataFr
 
     def placed(df: DataFrame, column: str) -> DataFrame:
         at_or_below = lambda bounds: F.size(F.filter(bounds, lambda bound: bound <= F.col(column)))
-        return df.withColumn("shard", at_or_below(firsts)).withColumn("part", at_or_below(F.element_at(inner, F.col("shard") + 1)))
+        df = df.withColumn("shard", at_or_below(firsts)).withColumn("part", at_or_below(F.element_at(inner, F.col("shard") + 1)))
+        if pieces == 1:
+            return df
+        # As doubles, so that no difference of keys is too large; equal keys still fall into one piece.
+        number = F.col("shard") * parts + F.col("part")
+        first, last = (F.get(ends, number + n).cast("double") for n in (0, 1))
+        piece = F.floor((F.col(column).cast("double") - first) / F.greatest(last - first, F.lit(1.0)) * pieces)
+        return df.withColumn("part", F.col("part") * pieces + F.greatest(F.least(piece, F.lit(pieces - 1)), F.lit(0)))
 
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     counts = placed(keys, "key").groupBy("shard", "part").count()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
+
 from lodestar.llm import histogram_sort
 from lodestar.llm.histogram_sort import balanced_shards
 from lodestar.llm.queries import document_shards
@@ -31,7 +33,9 @@ def test_documents_keep_texts_and_fill_shards(spark, sf001, odd):
         assert max(abs(total[s] - sum(total.values()) / 40) for s in range(40)) <= largest * 1.01
 
 
-def test_parts_repeated_keys_and_few_rows(spark, monkeypatch):
+@pytest.mark.parametrize("most_parts", [64, 2])
+def test_parts_repeated_keys_and_few_rows(spark, monkeypatch, most_parts):
+    monkeypatch.setattr(histogram_sort, "MAX_PARTS", most_parts)
     monkeypatch.setattr(histogram_sort, "PART_BYTES", 200)
     df = spark.range(3000).selectExpr("id * id % 977 as key", "1 + id % 7 as size", "id as slot_before", "'x' as part_name")
     rows = balanced_shards(df, "key", "size", 5).collect()
