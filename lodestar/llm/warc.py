@@ -22,6 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from lodestar.llm.groups import saved
+from lodestar.session import MAX_BROADCAST_ROWS
+
 RECORD_END = "\r\n\r\n"
 # Pages are written in classes by payload size, so that no file holds more than
 # FILE_BYTES of payloads unless it holds a single page. A reading task holds one file.
@@ -57,8 +60,9 @@ def write_archives(pages: DataFrame, path: str, id_column: str, uri_column: str,
 
     The others are revisit records that name it. Rows that repeat that id are
     all written in full, as are pages whose group has no id. A null payload is
-    empty, and a null address or id leaves its header empty. Payloads are
-    shuffled once, compressed, to meet the page that holds them.
+    empty, and a null address or id leaves its header empty. Payloads stay where
+    they are while the list of repeated ones is short enough to broadcast, and are
+    otherwise shuffled once, compressed.
     """
     columns = [F.col(id_column).alias("id"), F.coalesce(uri_column, F.lit("")).alias("uri"), F.coalesce(payload_column, F.lit("")).alias("payload")]
     pages, size, least = pages.select(*columns), F.octet_length("payload"), 0
@@ -81,8 +85,13 @@ def _lines(pages: DataFrame, capture_date: str) -> DataFrame:
         F.col("payload").cast("binary").alias("payload"),
     ).withColumn("digest", sha1_base32(F.col("payload")))
     holders = rows.groupBy("digest").agg(F.max("order").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n")
-    rows = rows.withColumn("payload", deflated("payload")).join(holders, "digest", "left")
-    rows = rows.withColumn("payload", inflated("payload").cast("string")).withColumn("revisit", F.coalesce(~F.col("holder").eqNullSafe(F.col("order")) & F.col("holder").isNotNull(), F.lit(False)))
+    holders = saved(holders, "payload-holders")
+    if holders.count() <= MAX_BROADCAST_ROWS:
+        rows = rows.join(F.broadcast(holders), "digest", "left")
+    else:
+        rows = rows.withColumn("payload", deflated("payload")).join(holders, "digest", "left").withColumn("payload", inflated("payload"))
+    revisit = F.coalesce(~F.col("holder").eqNullSafe(F.col("order")) & F.col("holder").isNotNull(), F.lit(False))
+    rows = rows.withColumns({"payload": F.col("payload").cast("string"), "revisit": revisit})
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
         F.octet_length("payload"),

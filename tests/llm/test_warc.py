@@ -19,7 +19,9 @@ def digest(data):
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def test_pages_round_trip(spark, sf001, odd):
+@pytest.mark.parametrize("most_broadcast", [warc.MAX_BROADCAST_ROWS, 0])
+def test_pages_round_trip(spark, sf001, odd, monkeypatch, most_broadcast):
+    monkeypatch.setattr(warc, "MAX_BROADCAST_ROWS", most_broadcast)
     for folder in (sf001, odd):
         pages = [(r.page_id, (r.html or "").encode()) for r in spark.read.parquet(f"{folder}/pages.parquet").collect()]
         last = {}
