@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import zlib
 
 import numpy as np
 
@@ -29,6 +30,7 @@ def test_held_out_documents_are_told_apart(spark, sf001):
     quality = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
     rows = document_quality(spark, folder).collect()
     assert len(rows) == spark.read.parquet(f"{folder}/documents.parquet").count()
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in rows)
     judged = [(r.predicted, quality[r.doc_id]) for r in rows if r.held_out and r.doc_id in quality]
     assert len(judged) > 500
     assert sum(a == b for a, b in judged) / len(judged) > 0.95
