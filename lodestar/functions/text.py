@@ -20,8 +20,8 @@ def normalize_place(col: Column) -> Column:
 
     Spark has no Unicode normalisation function, so composition runs in an
     Arrow-batched pandas UDF; trimming and case folding stay in the JVM.
-    Values that are pure ASCII skip the UDF.
+    Values that are pure ASCII need no composition and go to the UDF as NULL.
     """
     trimmed = F.regexp_replace(col, r"^\s+|\s+$", "")
     ascii_only = trimmed.rlike(r"^[\x00-\x7F]*$")
-    return F.lower(F.when(ascii_only, trimmed).otherwise(_nfc(trimmed)))
+    return F.lower(F.when(ascii_only, trimmed).otherwise(_nfc(F.when(~ascii_only, trimmed))))
