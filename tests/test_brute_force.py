@@ -115,6 +115,25 @@ def test_task_order_is_a_valid_schedule(spark, root, task_data):
         assert [r.position for r in sorted(by_q[q], key=lambda r: r.position)] == list(range(1, len(expected) + 1))
 
 
+def test_critical_paths_are_the_longest_chains(spark, root, task_data):
+    _, edges, paths, _ = task_data
+    goals = {q: path[-1] for q, path in paths}
+    expected = {}
+    for q, needed in _required(spark, root).items():
+        inner = [(s, d) for s, d in edges if s in needed and d in needed]
+        levels = _levels(sorted(needed), inner)
+        if q not in goals or any(v is None for v in levels.values()):
+            continue
+        best = {}
+        for task in sorted(needed, key=levels.get):
+            chains = [best[s] + [task] for s, d in inner if d == task] or [[task]]
+            best[task] = min(chains, key=lambda chain: (-len(chain), chain))
+        expected[q] = best[goals[q]]
+    found = tasks.question_critical_path(spark, root).collect()
+    assert {r.question_id: r.chain for r in found} == expected and len(found) == len(expected)
+    assert all(r.length == len(r.chain) for r in found)
+
+
 def test_valid_path_orderings(spark, root, task_data):
     _, edges, _, _ = task_data
     req = _required(spark, root)
