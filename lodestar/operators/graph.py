@@ -15,6 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.session import scratch_path
+
 Save = Callable[[DataFrame, str], DataFrame]
 
 # Over how many keys the tasks of one label are spread when components are joined.
@@ -26,6 +28,18 @@ def checkpoint_save(df: DataFrame, name: str) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def table_save(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh table in the shared folder and read it back.
+
+    A checkpoint keeps what Spark inferred about the columns, and a loop that joins
+    and filters its own result multiplies that until planning takes longer than the
+    work. A table read back starts without it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def clean_graph(tasks: DataFrame, edges: DataFrame) -> DataFrame:
     """Distinct edges whose two ends are listed tasks; self-loops and cycles kept."""
     ids = tasks.select("task_id")
@@ -180,13 +194,73 @@ def cyclic_core(edges: DataFrame, *, save: Save = checkpoint_save) -> DataFrame:
         count = left
 
 
-def cycle_groups(closure: DataFrame) -> DataFrame:
-    """Tasks on a directed cycle and the smallest id of their strongly connected group."""
-    on_cycle = closure.where(F.col("task_id") == F.col("ancestor_id")).select("task_id")
-    both = closure.join(on_cycle, on="task_id", how="left_semi")
-    reverse = closure.select(F.col("ancestor_id").alias("task_id"), F.col("task_id").alias("ancestor_id"))
-    mutual = both.join(reverse, on=["task_id", "ancestor_id"], how="left_semi")
-    return mutual.groupBy("task_id").agg(F.min("ancestor_id").alias("cycle_id"))
+def cycle_groups(edges: DataFrame) -> DataFrame:
+    """``task_id, cycle_id``: tasks on a directed cycle and the smallest id of their strongly connected group.
+
+    Every task learns the smallest task that leads to it and the smallest it leads
+    to. If both are the same, that is the smallest of its group. Tasks of one group
+    always learn the same two, so edges between others are no part of a cycle and
+    go, and the search is repeated on what is left. Work and storage grow with the
+    edges, never with the pairs of tasks that reach each other. A large graph with
+    few cycles is best cut down to its ``cyclic_core`` first.
+    """
+    core = edges.select("src", "dst")
+    groups = core.select(F.col("src").alias("task_id"), F.col("src").alias("cycle_id")).limit(0)
+    while not core.isEmpty():
+        before = [F.struct(F.lit(0).alias("side"), F.col(end).alias("id")) for end in ("src", "dst")]
+        after = [F.struct(F.lit(1).alias("side"), F.col(end).alias("id")) for end in ("dst", "src")]
+        steps = core.select(
+            F.inline(F.array(*[F.struct(a.alias("src"), b.alias("dst")) for a, b in (before, after)]))
+        )
+        nodes = steps.select(F.explode(F.array("src", "dst")).alias("task_id")).distinct()
+        learnt = _smallest_origins(nodes, steps, table_save).groupBy(F.col("task_id.id").alias("task_id")).agg(
+            F.struct(*[F.min(F.when(F.col("task_id.side") == n, F.col("label.id"))).alias(f"end_{n}") for n in (0, 1)]).alias("ends")
+        )
+        learnt = table_save(learnt, "ends")
+        same = core.join(learnt.withColumnsRenamed({"task_id": "src", "ends": "src_ends"}), "src").join(
+            learnt.withColumnsRenamed({"task_id": "dst", "ends": "ends"}), "dst"
+        ).where("src_ends = ends")
+        same = table_save(same.select("src", "dst", "ends"), "same_ends")
+        # An edge within the group is what puts a lone task on a cycle.
+        settled = same.where("ends.end_0 = ends.end_1")
+        groups = groups.unionByName(
+            settled.select(F.explode(F.array("src", "dst")).alias("task_id"), F.col("ends.end_0").alias("cycle_id")).distinct()
+        )
+        core = same.where("ends.end_0 != ends.end_1").select("src", "dst")
+    return groups
+
+
+def cycle_breaks(edges: DataFrame) -> DataFrame:
+    """``src, dst, cycle_id``: edges without which no cycle is left, none of them dropped needlessly.
+
+    In every group of tasks that reach one another, the edges into one entry task
+    go. What is left of the group falls apart into smaller groups, which are
+    treated alike, all at once. The entry of a smaller group is a task that a kept
+    edge from outside leads to, so each entry still reaches its whole group in the
+    end: any dropped edge that is put back closes a cycle. Of the possible
+    entries, one with the fewest edges to drop is taken, then the smallest.
+    ``edges`` must be distinct.
+    """
+    left = cyclic_core(edges, save=table_save).withColumn("cycle_id", F.lit(None).cast("long"))
+    dropped = left.limit(0)
+    first = True
+    while True:
+        groups = table_save(cycle_groups(left), "groups")
+        if groups.isEmpty():
+            return dropped
+        ends = {end: groups.withColumnsRenamed({"task_id": end, "cycle_id": f"{end}_group"}) for end in ("src", "dst")}
+        placed = left.join(ends["dst"], "dst").join(ends["src"], "src", "left")
+        placed = placed.withColumn("inside", F.coalesce(F.col("src_group") == F.col("dst_group"), F.lit(False)))
+        incoming = placed.groupBy("dst_group", "dst").agg(F.count_if("inside").alias("cost"), F.count_if(~F.col("inside")).alias("entries"))
+        entries = incoming if first else incoming.where("entries > 0")
+        entry = entries.groupBy("dst_group").agg(F.min(F.struct("cost", "dst"))["dst"].alias("entry"))
+        inner = placed.where("inside").join(entry, "dst_group").select(
+            "src", "dst", F.coalesce("cycle_id", "dst_group").alias("cycle_id"), (F.col("dst") == F.col("entry")).alias("drop")
+        )
+        inner = table_save(inner, "inner")
+        dropped = dropped.unionByName(inner.where("drop").drop("drop"))
+        left = inner.where("not drop").drop("drop")
+        first = False
 
 
 def dependency_levels(
@@ -232,25 +306,22 @@ def dependency_levels(
     )
 
 
-def weak_components(tasks: DataFrame, edges: DataFrame, *, save: Save = checkpoint_save) -> DataFrame:
-    """Smallest task id connected to each task by edges taken without direction.
+def _smallest_origins(nodes: DataFrame, steps: DataFrame, save: Save) -> DataFrame:
+    """``task_id, label``: the smallest node that leads to each node along ``steps`` (``src, dst``), itself included.
 
-    Min-label propagation with pointer jumping: each round a task takes the
-    smallest label among its neighbours and its label's label, so labels
-    travel along chains in logarithmically many rounds.
+    Each round a node takes the smallest label among those before it and its
+    label's label, so labels travel along chains in few rounds.
     """
-    undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    undirected = save(undirected.where(F.col("src") != F.col("dst")).distinct(), "undirected")
-    tasks = save(tasks.select("task_id"), "component_tasks")
-    labels = save(tasks.select("task_id", F.col("task_id").alias("label")), "labels_0")
+    steps = save(steps.where(F.col("src") != F.col("dst")).distinct(), "steps")
+    labels = save(nodes.select("task_id", F.col("task_id").alias("label")), "labels_0")
     rounds = 0
     while True:
         rounds += 1
-        from_neighbours = undirected.join(labels, undirected["src"] == labels["task_id"]).select(
+        from_neighbours = steps.join(labels, steps["src"] == labels["task_id"]).select(
             F.col("dst").alias("task_id"), "label"
         )
         # Each label in use is looked up once. One label can be that of nearly all
-        # tasks, so its row is copied and the tasks are dealt over the copies.
+        # nodes, so its row is copied and the nodes are dealt over the copies.
         used = labels.select("label").distinct()
         hop = labels.where(F.col("label") < F.col("task_id")).select(
             F.col("task_id").alias("label"), F.col("label").alias("jump")
@@ -258,16 +329,21 @@ def weak_components(tasks: DataFrame, edges: DataFrame, *, save: Save = checkpoi
         hop = hop.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(LABEL_COPIES - 1))))
         dealt = labels.withColumn("copy", F.pmod(F.hash("task_id"), F.lit(LABEL_COPIES)))
         jumped = dealt.join(hop, on=["label", "copy"]).select("task_id", F.col("jump").alias("label"))
-        proposals = labels.unionByName(from_neighbours).unionByName(jumped)
-        updated = proposals.groupBy("task_id").agg(F.min("label").alias("label"))
-        updated = updated.join(tasks.select("task_id"), on="task_id", how="left_semi")
-        updated = save(updated, f"labels_{rounds}")
-        previous = labels.select("task_id", F.col("label").alias("previous"))
-        changed = updated.join(previous, on="task_id").where(F.col("label") < F.col("previous"))
-        labels = updated
-        if changed.isEmpty():
-            break
-    return labels.select("task_id", F.col("label").alias("component_id"))
+        # Only nodes have a label of their own; ends of steps that are no nodes drop out.
+        proposals = labels.withColumn("own", F.col("label")).unionByName(
+            from_neighbours.unionByName(jumped), allowMissingColumns=True
+        )
+        updated = proposals.groupBy("task_id").agg(F.min("label").alias("label"), F.min("own").alias("own"))
+        updated = save(updated.where("own is not null"), f"labels_{rounds}")
+        labels = updated.select("task_id", "label")
+        if updated.where("label < own").isEmpty():
+            return labels
+
+
+def weak_components(tasks: DataFrame, edges: DataFrame, *, save: Save = checkpoint_save) -> DataFrame:
+    """Smallest task id connected to each task by edges taken without direction."""
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return _smallest_origins(tasks, both, save).select("task_id", F.col("label").alias("component_id"))
 
 
 def simple_paths(edges: DataFrame, questions: DataFrame, *, save: Save = checkpoint_save) -> DataFrame:
@@ -339,7 +415,7 @@ def _acyclic_order(edges: DataFrame, save: Save) -> DataFrame:
     if stuck.isEmpty():
         return free
     rest = edges.join(stuck.select(F.col("task_id").alias("src")), "src", "left_semi")
-    cycles = save(cycle_groups(ancestors(cyclic_core(rest, save=save), save=save)), "cycles")
+    cycles = save(cycle_groups(cyclic_core(rest, save=save)), "cycles")
     member = stuck.join(cycles, "task_id", "left").select(
         "task_id", "cycle_id", F.coalesce("cycle_id", "task_id").alias("unit")
     )

@@ -6,7 +6,11 @@ statistics (with and without outliers) and popularity tables.
 ``orderings_job``: raw task lists, relations and questions -> relation
 quarantine, saved search layers, the orderings table and the wide step table.
 
-Both take an output folder on shared storage. Rerunning with the same folder
+``repair_task_graph_job``: the same files -> the relations that circular
+dependencies can do without, the graph without them, and a run order for every
+question.
+
+All take an output folder on shared storage. Rerunning with the same folder
 reuses every stage that was completed and replaces any that was not, so a
 stopped run finishes with exactly the tables of one clean run.
 """
@@ -19,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodestar.operators import dedup, graph, graph_checks, nearest, orderings, stats
 from lodestar.plans.stages import StageStore, latest_revision
-from lodestar.plans.tasks import MAX_HOPS, prerequisites
+from lodestar.plans.tasks import MAX_HOPS, prerequisites, required_by, required_levels
 from lodestar.session import scratch_path
 from lodestar.sources import tasks as task_sources
 from lodestar.sources.pois import parse_pois, read_raw_pois
@@ -110,6 +114,32 @@ def run_orderings_job(
     return steps
 
 
+def run_graph_repair_job(
+    spark: SparkSession, task_list_path: str, relations_path: str, questions_path: str, out_dir: str
+) -> DataFrame:
+    """Run (or finish) the repair of a task graph; returns the relations to drop: ``src, dst, cycle_id``.
+
+    Stages: ``dropped_relations``, ``repaired_graph`` (``src, dst``, free of
+    cycles) and ``run_orders`` (``question_id, position, task_id, level``), which
+    has rows for every question whose start and goal are listed tasks.
+    """
+    store = StageStore(spark, out_dir)
+    tasks = store.save(task_sources.scan_task_list(task_sources.read_task_lists(spark, task_list_path)), "tasks")
+    relations = task_sources.read_relations(spark, relations_path)
+    edges = store.save(graph.clean_graph(tasks, task_sources.scan_edge_list(relations)), "graph")
+    if not store.is_complete("dropped_relations"):
+        store.save(graph.cycle_breaks(edges), "dropped_relations")
+    dropped = store.read("dropped_relations")
+    repaired = store.save(edges.join(dropped, on=["src", "dst"], how="left_anti"), "repaired_graph")
+    if not store.is_complete("run_orders"):
+        questions = graph.valid_questions(
+            task_sources.scan_questions(task_sources.read_questions(spark, questions_path)), tasks
+        )
+        levels, _ = required_levels(required_by(questions, repaired), repaired)
+        store.save(orderings.positions_in_order(levels), "run_orders")
+    return dropped
+
+
 # ---- queries over a folder of raw tables -------------------------------------
 
 def popularity_job(spark: SparkSession, root: str) -> DataFrame:
@@ -128,6 +158,12 @@ def orderings_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def repair_task_graph_job(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_path(spark, "repair_task_graph_job")
+    paths = [table_path(root, name) for name in ("task_list", "task_relations", "task_questions")]
+    return run_graph_repair_job(spark, *paths, out)
+
+
 def step_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The wide step table written by a finished orderings job."""
     return StageStore(spark, out_dir).read("step_table")

@@ -65,12 +65,16 @@ def _blocks(spark: SparkSession, root: str) -> DataFrame:
     return orderings.path_blocks(paths, prerequisites(edges))
 
 
-def _required(spark: SparkSession, root: str, edges: DataFrame) -> DataFrame:
+def required_by(questions: DataFrame, edges: DataFrame) -> DataFrame:
     """Goal and its ancestors, less the start's strict ancestors; the goal always stays.
 
     Both ancestor searches run as one reverse BFS, grouped by (question, side).
     """
-    questions = answerable_questions(spark, root)
+    return still_needed(questions, searched_tasks(questions, edges))
+
+
+def searched_tasks(questions: DataFrame, edges: DataFrame) -> DataFrame:
+    """``question_id, side, node, hop``: the goal and the start of each question with all their ancestors."""
     reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     sides = questions.select(
         "question_id", F.explode(F.array(
@@ -79,9 +83,13 @@ def _required(spark: SparkSession, root: str, edges: DataFrame) -> DataFrame:
         )).alias("s")
     )
     sources = sides.select(F.struct("question_id", "s.side").alias("group"), F.col("s.node").alias("node"))
-    found = graph.bfs_layers(reverse, sources).select(
+    return graph.bfs_layers(reverse, sources).select(
         F.col("group.question_id").alias("question_id"), F.col("group.side").alias("side"), "node", "hop"
     )
+
+
+def still_needed(questions: DataFrame, found: DataFrame) -> DataFrame:
+    """The required tasks of each question, from its ``searched_tasks``."""
     starts = questions.select("question_id", F.col("start_id").alias("node"))
     # Strict ancestors of the start: reached by one or more reverse edges. The
     # start itself is one only when it lies on a cycle, and it stays anyway.
@@ -134,7 +142,7 @@ def task_ancestors(spark: SparkSession, root: str) -> DataFrame:
 
 def cycle_tasks(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)
-    return graph.cycle_groups(graph.ancestors(graph.cyclic_core(clean_graph(spark, root))))
+    return graph.cycle_groups(graph.cyclic_core(clean_graph(spark, root)))
 
 
 def task_levels(spark: SparkSession, root: str) -> DataFrame:
@@ -192,12 +200,12 @@ def reachable_tasks(spark: SparkSession, root: str) -> DataFrame:
 
 def required_tasks(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)
-    return _required(spark, root, checkpoint_save(clean_graph(spark, root), "graph"))
+    return required_by(answerable_questions(spark, root), checkpoint_save(clean_graph(spark, root), "graph"))
 
 
-def _required_levels(spark: SparkSession, root: str, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def required_levels(required: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Levels of the required tasks of questions without a cycle among them, and the edges between those tasks."""
-    required = checkpoint_save(_required(spark, root, edges), "required")
+    required = checkpoint_save(required, "required")
     inner = orderings.inner_edges(edges, required)
     levels = graph.dependency_levels(required, inner, by=("question_id",))
     cyclic = levels.where(F.col("level").isNull()).select("question_id").distinct()
@@ -207,7 +215,8 @@ def _required_levels(spark: SparkSession, root: str, edges: DataFrame) -> tuple[
 def task_order(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)
     edges = checkpoint_save(clean_graph(spark, root), "graph")
-    return orderings.positions_in_order(_required_levels(spark, root, edges)[0])
+    required = required_by(answerable_questions(spark, root), edges)
+    return orderings.positions_in_order(required_levels(required, edges)[0])
 
 
 def all_question_paths(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +227,7 @@ def all_question_paths(spark: SparkSession, root: str) -> DataFrame:
 def question_critical_path(spark: SparkSession, root: str) -> DataFrame:
     """The longest chain of required tasks that ends at the goal of each answered question."""
     edges, paths = _graph_and_paths(spark, root)
-    levels, inner = _required_levels(spark, root, edges)
+    levels, inner = required_levels(required_by(answerable_questions(spark, root), edges), edges)
     answered = levels.join(paths.select("question_id").distinct(), "question_id", "left_semi")
     chains = graph.longest_chains(answered, inner, by=("question_id",))
     goals = answerable_questions(spark, root).select("question_id", F.col("goal_id").alias("task_id"))
@@ -228,7 +237,7 @@ def question_critical_path(spark: SparkSession, root: str) -> DataFrame:
 def valid_path_orderings(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)
     edges, paths = _graph_and_paths(spark, root)
-    required = checkpoint_save(_required(spark, root, edges), "required")
+    required = checkpoint_save(required_by(answerable_questions(spark, root), edges), "required")
     blocks = orderings.possible_blocks(orderings.path_blocks(paths, prerequisites(edges)), required)
     return orderings.valid_orderings(orderings.path_orderings(blocks), required, edges)
 

@@ -144,10 +144,10 @@ def test_small_graph_paths_and_orderings(spark):
 
 def test_cycles_and_levels(spark):
     tasks, edges, _ = _small_graph(spark)
-    cycles = {r.task_id: r.cycle_id for r in graph.cycle_groups(graph.ancestors(edges)).collect()}
+    cycles = {r.task_id: r.cycle_id for r in graph.cycle_groups(edges).collect()}
     assert cycles == {210: 210, 211: 210, 212: 212}  # 212 needs itself
     core = graph.cyclic_core(edges)
-    assert {r.task_id: r.cycle_id for r in graph.cycle_groups(graph.ancestors(core)).collect()} == cycles
+    assert {r.task_id: r.cycle_id for r in graph.cycle_groups(core).collect()} == cycles
     levels = {r.task_id: r.level for r in graph.dependency_levels(tasks, edges).collect()}
     assert [levels[k] for k in range(201, 210)] == [0, 0, 0, 1, 1, 1, 2, 0, 3]
     assert levels[210] is None and levels[211] is None

@@ -79,3 +79,28 @@ def test_longest_chains_take_the_smallest_ids_of_equals(spark, edges):
     nodes = spark.range(18).withColumnRenamed("id", "task_id")
     found = graph.longest_chains(graph.dependency_levels(nodes, table), table)
     assert {r.task_id: r.chain for r in found.collect()} == best
+
+
+def _cycle_ids(edges):
+    reach = {n: _reach(edges, n) for n in {n for e in edges for n in e}}
+    return {n: min(m for m in reach[n] if n in reach[m]) for n in reach if n in reach[n]}
+
+
+def test_cycles_are_found_and_broken_without_dropping_too_much(spark):
+    rng = random.Random(1)
+    # Three dense parts with few edges between them, a ring with mixed ids, and lone loops.
+    edges = {(part + a, part + b) for part in (0, 10, 20) for a, b in (rng.choices(range(6), k=2) for _ in range(11))}
+    edges |= {(rng.randrange(28), rng.randrange(28)) for _ in range(6)} | {(40, 40), (41, 40), (40, 42)}
+    ring = rng.sample(range(50, 63), 13)
+    edges |= set(zip(ring, ring[1:] + ring[:1], strict=True)) | {(ring[3], ring[9]), (ring[12], ring[2])}
+    table = spark.createDataFrame(sorted(edges), "src long, dst long")
+    cycles = _cycle_ids(edges)
+    assert {r.task_id: r.cycle_id for r in graph.cycle_groups(table).collect()} == cycles
+
+    rows = [tuple(r) for r in graph.cycle_breaks(table).collect()]
+    dropped = {(a, b) for a, b, _ in rows}
+    left = edges - dropped
+    assert len(dropped) == len(rows) and dropped <= edges and not _cycle_ids(left)
+    assert all(cycles[a] == cycles[b] == c for a, b, c in rows)
+    assert all(a == b or a in _reach(left, b) for a, b in dropped)  # each would close a cycle again
+    assert graph.cycle_breaks(table.where("src < dst")).count() == graph.cycle_breaks(table.limit(0)).count() == 0
