@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.operators import activity, arrival, catchments, clusters, dedup, geo_reports, nearest, stats
+from lodestar.operators import activity, arrival, catchments, clusters, dedup, forecast, geo_reports, nearest, stats
+from lodestar.session import shared_dir
 from lodestar.sources.pois import parse_pois, read_raw_pois
 from lodestar.sources.requests import parse_requests, quarantine_requests, read_raw_requests
 from lodestar.sources.tables import table_path
@@ -215,6 +216,12 @@ def poi_daily_trend(spark: SparkSession, root: str) -> DataFrame:
     return geo_reports.poi_daily_trend(labelled_requests(spark, root)[0])
 
 
+def poi_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each POI's requests a day for the coming week, and for the last known one as a check."""
+    shared_dir(spark)
+    return forecast.forecast_requests(poi_daily_trend(spark, root).select("poi_id", "day", "request_count").checkpoint())
+
+
 def poi_distance_histogram(spark: SparkSession, root: str, bin_width: float = 0.01) -> DataFrame:
     return geo_reports.poi_distance_histogram(labelled_requests(spark, root)[0], bin_width)
 
