@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 from dataclasses import replace
 
@@ -207,3 +208,22 @@ def test_far_and_near_places_find_their_nearest_pois(spark, monkeypatch, broadca
     assert found(nearest.nearest_ties(located, index)) == ties | {(None, 1.0): None}
     for k in (1, 3, 10):
         assert found(nearest.nearest_k(located, index, k)) == {p: ranked(p)[:k] for p in places} | {(None, 1.0): None}
+
+
+@pytest.mark.parametrize("k", [None, 1, 3])
+def test_requests_measure_few_pois_however_closely_they_stand(spark, k):
+    """A dense town of 3,000 POIs, with places inside it, at its edge and out of town."""
+    draw = random.Random(5)
+    pois = [(f"P{n}", draw.gauss(10.0, 0.05), draw.gauss(20.0, 0.05)) for n in range(3000)]
+    spread = [0.03] * 60 + [0.3] * 30 + [1.0] * 10
+    places = [(draw.gauss(10.0, s), draw.gauss(20.0, s)) for s in spread] + [pois[0][1:]]
+    index = nearest.build_index(_pois(spark, pois))
+    cells = nearest._split_cells(index, k or 1).select(F.size("candidates").alias("n"))
+    assert cells.agg(F.sum("n")).first()[0] < 20 * len(pois)
+    assert cells.agg(F.max("n")).first()[0] < len(pois) / 20
+
+    located = spark.createDataFrame(places, "latitude double, longitude double")
+    found = nearest.nearest_ties(located, index) if k is None else nearest.nearest_k(located, index, k)
+    for row in found.collect():
+        ranked = sorted((math.sqrt((row.latitude - la) ** 2 + (row.longitude - lo) ** 2), name) for name, la, lo in pois)
+        assert [tuple(hit) for hit in row.nearest] == ranked[: k or 1]
