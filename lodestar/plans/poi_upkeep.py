@@ -149,12 +149,20 @@ def _relabelled_areas(spark: SparkSession, table_dir: str, changed: DataFrame, p
     if not index.poi_count:
         return rows.limit(0)
     rows = rows.where(F.col("area").isin(_areas_in_reach(spark, table_dir, changed)))
-    measured = nearest.nearest_k(rows, index, 1, out="_changed")
+    measured = nearest.nearest_ties(rows, index, out="_changed")
     gain = F.get("_changed", 0)["distance"]
-    measured = measured.withColumn("_taken", F.coalesce(gain <= F.col("distance"), gain.isNotNull())).drop("_changed")
+    measured = measured.withColumns({
+        "_taken": F.coalesce(gain <= F.col("distance"), gain.isNotNull()),
+        "_tied": F.coalesce(gain == F.col("distance"), F.lit(False)),
+    })
     touched = [r.area for r in measured.where("_taken").select("area").distinct().collect()]
     measured = measured.where(F.col("area").isin(touched))
     # A request tied between POIs has several rows, all at one distance, so all are taken together.
-    taken = measured.where("_taken").select(*REQUEST_COLUMNS, "area").distinct()
-    anew = nearest.label_nearest(taken, nearest.build_index(pois))
-    return measured.where("not _taken").drop("_taken").unionByName(anew)
+    taken = measured.where("_taken").select(*REQUEST_COLUMNS, "area", "_changed", "_tied").distinct()
+    # Nearer than every POI known before, the changed ones are the whole label. Only ties and new names need the rest.
+    nearer = taken.where("not _tied").select(*REQUEST_COLUMNS, "area", F.inline("_changed")).select(
+        *REQUEST_COLUMNS, "area", "poi_id", "distance"
+    )
+    anew = nearest.label_nearest(taken.where("_tied").select(*REQUEST_COLUMNS, "area"), nearest.build_index(pois))
+    kept = measured.where("not _taken").drop("_taken", "_tied", "_changed")
+    return kept.unionByName(nearer).unionByName(anew)

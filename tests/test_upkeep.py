@@ -61,6 +61,24 @@ def test_poi_batches_equal_labelling_with_all_pois(spark, tmp_dir, monkeypatch):
     assert written[0] == [] and len(written[1]) == 4 and written[4] == ["-16_34"]
 
 
+def test_only_ties_and_renamed_places_search_all_pois(spark, tmp_dir, monkeypatch):
+    requests = dedup.clean_requests(parse_requests(_requests(spark, [("1", "1"), ("1", "2"), ("40", "40")])))
+    poi_upkeep.start_labelled_table(spark, tmp_dir, requests)
+    searched, label = [], nearest.label_nearest
+
+    def counting(rows, index):
+        searched.append(rows.count())
+        return label(rows, index)
+
+    monkeypatch.setattr(nearest, "label_nearest", counting)
+    for n, batch in enumerate([[("b", "1", "1"), ("d", "41", "40")], [("c", "1", "3"), ("e", "40", "40")], [("a", "1", "1")]]):
+        poi_upkeep.merge_poi_batch(spark, tmp_dir, spark.createDataFrame(batch, RAW_POI_SCHEMA), str(n))
+    # All are new, then one is tied and one is nearer, then a place of two requests is renamed.
+    assert searched == [0, 1, 2]
+    labels = poi_upkeep.labelled_table(spark, tmp_dir).select("longitude", "poi_id").collect()
+    assert sorted(map(tuple, labels)) == [(1.0, "a"), (2.0, "a"), (2.0, "c"), (40.0, "e")]
+
+
 TABLES = jobs.POPULARITY_STAGES
 
 
