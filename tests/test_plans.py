@@ -29,6 +29,7 @@ def test_labelling_adds_no_shuffle_and_no_python(spark, root):
     assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
     assert "Exchange hashpartitioning" not in plan.split("BroadcastExchange")[0]
     assert "EvalPython" not in plan
+    assert " aggregate(" not in plan and "(aggregate(" not in plan  # no interpreted fold over candidates
 
 
 def test_statistics_use_partial_aggregation(spark, root):
