@@ -227,3 +227,22 @@ def test_requests_measure_few_pois_however_closely_they_stand(spark, k):
     for row in found.collect():
         ranked = sorted((math.sqrt((row.latitude - la) ** 2 + (row.longitude - lo) ** 2), name) for name, la, lo in pois)
         assert [tuple(hit) for hit in row.nearest] == ranked[: k or 1]
+
+
+@pytest.mark.parametrize("k", [None, 1, 3])
+def test_requests_far_from_a_long_list_are_looked_up_in_one_pass(spark, monkeypatch, k):
+    """Two towns of 60 POIs, mirrored so that places between them tie, and places from inside a town to beyond all cells."""
+    monkeypatch.setattr(nearest, "SHORT_LIST", 0)
+    draw = random.Random(3)
+    town = [(draw.gauss(40.0, 0.5), draw.gauss(30.0, 0.5)) for _ in range(60)]
+    pois = [(f"A{n}", *place) for n, place in enumerate(town)] + [(f"B{n}", la, -lo) for n, (la, lo) in enumerate(town)]
+    places = [(draw.gauss(40.0, s), draw.gauss(30.0, s)) for s in (1.0, 5.0, 30.0, 300.0, 5000.0) for _ in range(12)]
+    places += [(0.0, 0.0), (40.0, 0.0), (43.2, 0.0), (-999.0, -999.0), (-9999.0, -9999.0), (1e6, 0.0)]
+    index = nearest.build_index(_pois(spark, pois))
+    located = spark.createDataFrame(places, "latitude double, longitude double")
+    found = nearest.nearest_ties(located, index) if k is None else nearest.nearest_k(located, index, k)
+    assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
+    for row in found.collect():
+        ranked = sorted((math.sqrt((row.latitude - la) ** 2 + (row.longitude - lo) ** 2), name) for name, la, lo in pois)
+        expected = [hit for hit in ranked if hit[0] == ranked[0][0]] if k is None else ranked[:k]
+        assert [tuple(hit) for hit in row.nearest] == expected
