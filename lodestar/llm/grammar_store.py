@@ -35,9 +35,13 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     symbols = ids.astype(np.uint32)
     sizes = np.ones(1 << 16, np.uint32)
     rules = [np.zeros((0, 2), np.uint32)]
-    following = FIRST_RULE
+    following, newest = FIRST_RULE, 0
     while len(symbols) > 1 and following < 1 << 16:
         pairs = (symbols[:-1] << np.uint32(16)) | symbols[1:]
+        # Once all frequent pairs were replaced, only pairs with a symbol made since can be frequent.
+        recent = symbols >= newest
+        places = np.flatnonzero(recent[:-1] | recent[1:]) if newest else np.arange(len(pairs))
+        pairs = pairs[places] if newest else pairs
         ordered = np.sort(pairs)
         begin = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         counts = np.diff(begin, append=len(ordered))
@@ -45,17 +49,20 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if not len(chosen):
             break
         room = min(RULES_PER_ROUND, (1 << 16) - following)
+        newest = following if len(chosen) <= room else 0
         if len(chosen) > room:
             chosen = np.sort(chosen[np.argsort(-counts[chosen], kind="stable")[:room]])
         wanted = ordered[begin[chosen]]
         made = np.stack([wanted >> np.uint32(16), wanted & np.uint32(0xFFFF)], axis=1)
-        # Most places fall away by either half of the pair alone.
-        opens, closes = np.zeros(1 << 16, bool), np.zeros(1 << 16, bool)
-        opens[made[:, 0]], closes[made[:, 1]] = True, True
-        at = np.flatnonzero(opens[symbols[:-1]] & closes[symbols[1:]])
-        place = np.minimum(np.searchsorted(wanted, pairs[at]), len(wanted) - 1)
-        found = wanted[place] == pairs[at]
-        at, place = at[found], place[found]
+        # A table of all first by all second halves tells the rule of a pair, counted from 1; other symbols have number 0.
+        (opens, rows), (closes, columns) = (np.unique(half, return_inverse=True) for half in made.T)
+        row, column = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int32)
+        row[opens], column[closes] = np.arange(1, len(opens) + 1) * (len(closes) + 1), np.arange(1, len(closes) + 1)
+        table = np.zeros((len(opens) + 1) * (len(closes) + 1), np.int16)
+        table[(rows + 1) * (len(closes) + 1) + columns + 1] = np.arange(1, len(made) + 1)
+        place = table[row[pairs >> np.uint32(16)] + column[pairs & np.uint32(0xFFFF)]]
+        found = np.flatnonzero(place)
+        at, place = places[found], place[found].astype(np.int64) - 1
         # Of pairs that overlap in a row, every second one is replaced.
         starts = np.concatenate([[True], np.diff(at) != 1])
         run = at[starts][np.cumsum(starts) - 1]

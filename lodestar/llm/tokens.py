@@ -1,4 +1,4 @@
-"""Token ids of whole texts with a tokenizers file, at the cost of encoding each distinct word once per batch.
+"""Token ids of whole texts with a tokenizers file, at the cost of encoding each distinct word about once per worker.
 
 The vocabulary must drop white space and mark word ends with ``</w>``, so that a
 text's ids are the ids of its space-separated words in a row.
@@ -13,6 +13,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 END_ID = 2  # appended to every document
 VOCABULARY = "word_bpe_49k.json"
@@ -21,8 +22,12 @@ _WORD_END = "</w>"
 # Letters with ASCII punctuation behind them are two tokens' worth of words; apostrophes bind to letters.
 _TAILED = r"^(\pL+)([!-&(-/:-@\[-`{-~]+)$"
 _PLAIN = r"^(\pL+|[!-&(-/:-@\[-`{-~]+)$"
+_LOWER_ASCII = r"^([a-z]+|[!-&(-/:-@\[-`{-~]+)$"
 _BYTES_AT_ONCE = 16 << 20
 _WORDS_AT_ONCE = 1 << 18
+# Encoded words kept for the next batches of a stage: the words, their ids and where each word's ids end.
+_KNOWN_BYTES = 64 << 20
+_known: dict[tuple[str, int | None], tuple[pa.Array, np.ndarray, np.ndarray]] = {}
 
 
 def default_tokenizer() -> str:
@@ -56,6 +61,13 @@ def take_runs(flat: np.ndarray, begin: np.ndarray, lengths: np.ndarray) -> np.nd
     return flat[np.repeat(shift, lengths) + np.arange(lengths.sum())]
 
 
+def _lower_ascii_ids(path: str, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of words that hold one run and that normalizing leaves as they are, so that the model can take them at once."""
+    model = _tokenizer(path)[0].model
+    encoded = [[token.id for token in model.tokenize(word)] for word in words]
+    return np.array([i for ids in encoded for i in ids], np.uint16), np.cumsum(np.array([len(ids) for ids in encoded], np.int64))
+
+
 def _joined_ids(path: str, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of words that each hold one run of letters or of punctuation, encoded together."""
     tokenizer, ends = _tokenizer(path)
@@ -64,7 +76,9 @@ def _joined_ids(path: str, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         (line,) = tokenizer.encode_batch_fast([" ".join(words[i : i + 500])], add_special_tokens=False)
         parts.append(np.array(line.ids, np.uint16))
     ids = np.concatenate(parts)
-    return ids, np.flatnonzero(ends[ids]) + 1
+    close = np.flatnonzero(ends[ids]) + 1
+    # Lower-casing takes some letters apart; then the word ends do not tell the words.
+    return (ids, close) if len(close) == len(words) else _separate_ids(path, words)
 
 
 def _separate_ids(path: str, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -77,21 +91,37 @@ def _separate_ids(path: str, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts), np.cumsum(np.array(lengths, np.int64))
 
 
+def _new_word_ids(path: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    ways = (_separate_ids, _joined_ids, _lower_ascii_ids)
+    way = sum(pc.match_substring_regex(words, kind).to_numpy(zero_copy_only=False).astype(np.int8) for kind in (_PLAIN, _LOWER_ASCII))
+    parts = [encode_words(path, words.filter(pa.array(way == n)).to_pylist()) for n, encode_words in enumerate(ways)]
+    ids, lengths = np.concatenate([p[0] for p in parts]), np.concatenate([np.diff(p[1], prepend=0) for p in parts])
+    begin = np.cumsum(lengths) - lengths
+    order = np.empty(len(words), np.int64)
+    order[np.argsort(way, kind="stable")] = np.arange(len(words))
+    return take_runs(ids, begin[order], lengths[order]), np.cumsum(lengths[order])
+
+
 def _word_ids(path: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of distinct words, and where each word's ids end."""
-    plain = pc.match_substring_regex(words, _PLAIN)
-    kept, others = words.filter(plain).to_pylist(), words.filter(pc.invert(plain)).to_pylist()
-    ids, close = _joined_ids(path, kept)
-    if len(close) != len(kept):  # a letter that lower-casing takes apart
-        ids, close = _separate_ids(path, kept)
-    more, more_close = _separate_ids(path, others)
-    close = np.concatenate([close, more_close + len(ids)])
-    ids = np.concatenate([ids, more])
+    """Ids of distinct words, and where each word's ids end. Only words new to this worker and stage are encoded."""
+    task = TaskContext.get()
+    key = path, task and task.stageId()
+    known, ids, close = _known.get(key) or (words.slice(0, 0), np.zeros(0, np.uint16), np.zeros(0, np.int64))
+    _known.clear()
+    place = pc.index_in(words, value_set=known)
+    fresh = words.filter(place.is_null())
+    at = place.fill_null(-1).to_numpy().astype(np.int64)
+    at[at < 0] = len(known) + np.arange(len(fresh))
+    more, more_close = _new_word_ids(path, fresh)
+    ids, close = np.concatenate([ids, more]), np.concatenate([close, more_close + len(ids)])
     lengths = np.diff(close, prepend=0)
-    mask = plain.to_numpy(zero_copy_only=False)
-    order = np.empty(len(words), np.int64)
-    order[np.concatenate([np.flatnonzero(mask), np.flatnonzero(~mask)])] = np.arange(len(words))
-    return take_runs(ids, (close - lengths)[order], lengths[order]), np.cumsum(lengths[order])
+    found = take_runs(ids, (close - lengths)[at], lengths[at]), np.cumsum(lengths[at])
+    # When all words are too many, those of this batch are the likeliest to come again.
+    for kept in ((pa.concat_arrays([known, fresh]), ids, close), (words, *found)):
+        if sum(part.nbytes for part in kept) <= _KNOWN_BYTES:
+            _known[key] = kept
+            break
+    return found
 
 
 def encode(path: str, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from lodestar.llm import grammar_store, packing
+from lodestar.llm import grammar_store, packing, tokens
 from lodestar.llm.queries import packed_documents, stored_document_tokens
 from lodestar.llm.tokens import default_tokenizer, encode
 
@@ -41,6 +41,26 @@ def test_ids_equal_those_of_whole_texts():
     assert [found[k] for k in range(len(ODD_TEXTS))] == [whole(t) for t in ODD_TEXTS]
 
 
+def test_words_of_earlier_batches_are_not_encoded_again(monkeypatch):
+    encoded = []
+    first_time = tokens._new_word_ids
+    monkeypatch.setattr(tokens, "_new_word_ids", lambda path, words: encoded.extend(words.to_pylist()) or first_time(path, words))
+    monkeypatch.setattr(tokens, "_known", {})
+    for text in ("one two, three 4.5 été", "Two one, six 4.5 été one", *ODD_TEXTS, *ODD_TEXTS):
+        ((_, ids, _),) = encode(default_tokenizer(), pa.array([text], pa.string()))
+        assert ids.tolist() == whole(text)
+    assert "six" in encoded and len(encoded) == len(set(encoded))
+
+
+def test_kept_words_are_bounded(monkeypatch):
+    monkeypatch.setattr(tokens, "_known", {})
+    monkeypatch.setattr(tokens, "_KNOWN_BYTES", 200)
+    for text in ("one two three four", "five six seven eight one", "x" * 300, "one five"):
+        ((_, ids, _),) = encode(default_tokenizer(), pa.array([text], pa.string()))
+        assert ids.tolist() == whole(text)
+        assert sum(part.nbytes for kept in tokens._known.values() for part in kept) <= 200
+
+
 @pytest.mark.parametrize("n,kinds", [(0, 5), (1, 5), (5000, 3), (60_000, 40), (30_000, 1)])
 def test_grammar_decodes_any_range(n, kinds):
     ids = np.random.default_rng(n).integers(0, kinds, n).astype(np.uint16)
