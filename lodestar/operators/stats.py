@@ -73,9 +73,16 @@ def outlier_requests(labelled: DataFrame, thresholds: DataFrame, by: Sequence[st
 
 
 def trimmed_poi_stats(labelled: DataFrame, by: Sequence[str] = (), row_bound: int | None = None) -> DataFrame:
-    """POI statistics after one upper-side removal of outliers."""
-    thresholds = outlier_thresholds(poi_stats(labelled, by), by)
-    return poi_stats(inlier_requests(labelled, thresholds, by, row_bound), by)
+    """POI statistics after one upper-side removal of outliers.
+
+    Both passes read one shuffle of narrow rows, so requests are labelled once. They
+    are dealt by ``request_id``, which spreads a busy POI over all tasks. Rows without
+    a distance have no part in either pass; both plans must drop them before the shuffle.
+    """
+    measured = labelled.where(F.col("poi_id").isNotNull() & F.col("distance").isNotNull())
+    dealt = measured.select("request_id", *by, "poi_id", "distance").repartition("request_id")
+    thresholds = outlier_thresholds(poi_stats(dealt, by), by)
+    return poi_stats(inlier_requests(dealt, thresholds, by, row_bound), by)
 
 
 def density_zscore(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:

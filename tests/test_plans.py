@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from lodestar.operators import nearest
+from lodestar.operators import geo_reports, nearest, stats
 from lodestar.plans import geo
 
 
@@ -37,6 +37,20 @@ def test_statistics_use_partial_aggregation(spark, root):
     assert "partial_" in plan and "EvalPython" not in plan
 
 
+def test_trimmed_statistics_label_requests_once(spark):
+    requests = spark.range(60).selectExpr(
+        "id as request_id", "timestamp'2026-03-01' + make_interval(0, 0, 0, id % 3) as request_ts",
+        "double(id % 7) as latitude", "double(id % 5) as longitude",
+    )
+    pois = spark.range(40).selectExpr("concat('P', id) as poi_id", "double(id % 8) as latitude", "double(id % 9) as longitude")
+    labelled = geo_reports.with_day(nearest.label_nearest(requests, nearest.build_index(pois)))
+    for by in ((), ("day",)):
+        trimmed = stats.trimmed_poi_stats(labelled, by, row_bound=None if by else 40)
+        assert trimmed.collect()
+        run = _plan(trimmed).split("== Initial Plan ==")[0]
+        assert re.search(r"ReusedExchange .*REPARTITION_BY_COL", run)
+
+
 def test_lateness_report_reads_one_column(spark, root):
     plan = _plan(geo.late_arrival_report(spark, root))
     schemas = re.findall(r"ReadSchema: (struct<[^\]]*)", plan)
